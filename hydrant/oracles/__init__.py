@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+
+Each ``<query>.sql`` file is a brute-force statement over the tables,
+registered as views under their own names; it never reuses the grid joins.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to its reference SQL text."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))
