@@ -18,6 +18,9 @@ def reference_sql() -> dict[str, str]:
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text()
+    from hydrant.plans.feature_checks_sql import REFERENCE_SQL as composed
+
+    out.update(composed)
     return dict(sorted(out.items()))
 
 
