@@ -18,9 +18,10 @@ def reference_sql() -> dict[str, str]:
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text()
-    from hydrant.plans.feature_checks_sql import REFERENCE_SQL as composed
+    from hydrant.plans import feature_checks_sql, loads_sql
 
-    out.update(composed)
+    out.update(feature_checks_sql.REFERENCE_SQL)
+    out.update(loads_sql.REFERENCE_SQL)
     return dict(sorted(out.items()))
 
 
