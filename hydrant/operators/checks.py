@@ -144,13 +144,14 @@ def covered_coordinates(coords: DataFrame, network_points: DataFrame, r: float)
     return spatial.keys_with_match(q, groups, r, ["x", "y"], "left_semi")
 
 
-def arc_endpoint_check(stage_arc: DataFrame, net_node: DataFrame, r: float = R_ARC) -> DataFrame:
+def arc_endpoint_check(stage_arc: DataFrame, net_node: DataFrame, r: float = R_ARC, feats: DataFrame | None = None) -> DataFrame:
     """Arc ends with no live network node within ``r``: ``batch_id, id, rule, level``.
 
     Only existing nodes count, so nodes of a delivery must be loaded before
-    its arcs.  Null or empty geometry breaks both rules.
+    its arcs.  Null or empty geometry breaks both rules.  ``feats`` are the
+    arc features when the caller has them already.
     """
-    ends = _end_rows(features(stage_arc))
+    ends = _end_rows(features(stage_arc) if feats is None else feats)
     nodes = live(net_node).select(F.col("the_geom.x").alias("x"), F.col("the_geom.y").alias("y"))
     covered = covered_coordinates(ends, nodes, r)
     unmatched = ends.join(covered, ["x", "y"], "left_anti")
@@ -177,9 +178,9 @@ def _network_points(network: DataFrame, id_col: str) -> DataFrame:
     return network.select(id_col, F.col("the_geom.x").alias("x"), F.col("the_geom.y").alias("y"))
 
 
-def link_start_check(stage_link: DataFrame, net_connec: DataFrame, r: float = R_LINK) -> DataFrame:
+def link_start_check(stage_link: DataFrame, net_connec: DataFrame, r: float = R_LINK, feats: DataFrame | None = None) -> DataFrame:
     """Nearest live connec to each link's first vertex: ``batch_id, id, connec_id, dist, level``."""
-    feats = features(stage_link)
+    feats = features(stage_link) if feats is None else feats
     first = first_vertex("the_geom")
     starts = feats.select("batch_id", "id", first["x"].alias("x"), first["y"].alias("y"))
     best = nearest_point_id(starts, _network_points(live(net_connec), "connec_id"), "connec_id", r)
@@ -203,12 +204,14 @@ def link_exits(query: DataFrame, net_arc: DataFrame, net_connec: DataFrame, r: f
     )
 
 
-def link_end_check(stage_link: DataFrame, net_arc: DataFrame, net_connec: DataFrame, r: float = R_LINK) -> DataFrame:
+def link_end_check(
+    stage_link: DataFrame, net_arc: DataFrame, net_connec: DataFrame, r: float = R_LINK, feats: DataFrame | None = None
+) -> DataFrame:
     """Exit of each link's last vertex: ``batch_id, id, exit_type, exit_id, exit_dist, level``.
 
     An arc in range wins over a closer connec.
     """
-    feats = features(stage_link)
+    feats = features(stage_link) if feats is None else feats
     last = last_vertex("the_geom")
     ends = feats.select("batch_id", "id", last["x"].alias("x"), last["y"].alias("y"))
     exits = link_exits(ends, net_arc, net_connec, r)
@@ -280,20 +283,25 @@ def findings_for_type(
     network: dict[str, DataFrame],
     asset_catalog: DataFrame | None,
     value_domain: DataFrame,
+    feats: DataFrame | None = None,
 ) -> DataFrame:
-    """Every finding of one staged table, ``feature_type, batch_id, id, rule, level``."""
+    """Every finding of one staged table, ``feature_type, batch_id, id, rule, level``.
+
+    ``feats`` are the table's features when the caller has them already, so
+    one plan shares a single feature computation between all rules.
+    """
     ft = F.lit(t.feature_type).alias("feature_type")
-    feats = features(staged)
+    feats = features(staged) if feats is None else feats
     parts = [duplicate_keys(staged, t.feature_type).select("feature_type", "batch_id", "id", F.lit("duplicate_key").alias("rule"), "level")]
     if t is NODE:
         parts.append(proximity(feats, network["net_node"], R_NODE, "node").select(ft, "batch_id", "id", "rule", "level"))
     elif t is CONNEC:
         parts.append(proximity(feats, network["net_connec"], R_CONNEC, "connec").select(ft, "batch_id", "id", "rule", "level"))
     elif t is ARC:
-        parts.append(arc_endpoint_check(staged, network["net_node"], R_ARC).select(ft, "batch_id", "id", "rule", "level"))
+        parts.append(arc_endpoint_check(staged, network["net_node"], R_ARC, feats).select(ft, "batch_id", "id", "rule", "level"))
     elif t is LINK:
-        start = link_start_check(staged, network["net_connec"], R_LINK).filter(F.col("level") == 2)
-        end = link_end_check(staged, network["net_arc"], network["net_connec"], R_LINK).filter(F.col("level") == 2)
+        start = link_start_check(staged, network["net_connec"], R_LINK, feats).filter(F.col("level") == 2)
+        end = link_end_check(staged, network["net_arc"], network["net_connec"], R_LINK, feats).filter(F.col("level") == 2)
         parts.append(start.select(ft, "batch_id", "id", F.lit("link_start_unmatched").alias("rule"), "level"))
         parts.append(end.select(ft, "batch_id", "id", F.lit("link_end_unmatched").alias("rule"), "level"))
     if t.catalog_col is not None and asset_catalog is not None:
@@ -316,7 +324,13 @@ def staged_findings(
     network: dict[str, DataFrame],
     asset_catalog: DataFrame,
     value_domain: DataFrame,
+    feats: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Findings of every staged table given in ``staged`` (keyed by feature type)."""
-    frames = [findings_for_type(t, staged[t.feature_type], network, asset_catalog, value_domain) for t in STAGED_TYPES if t.feature_type in staged]
+    feats = feats or {}
+    frames = [
+        findings_for_type(t, staged[t.feature_type], network, asset_catalog, value_domain, feats.get(t.feature_type))
+        for t in STAGED_TYPES
+        if t.feature_type in staged
+    ]
     return _union(frames)

@@ -48,15 +48,13 @@ def _cell(v, c: float):
 
 def locate(df: DataFrame, x: str, y: str, c: float) -> DataFrame:
     """Add ``_cx, _cy``: the single cell holding each point (rows with null x or y drop out)."""
-    return df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn("_cx", _cell(F.col(x), c)).withColumn("_cy", _cell(F.col(y), c))
+    return df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select("*", _cell(F.col(x), c).alias("_cx"), _cell(F.col(y), c).alias("_cy"))
 
 
 def register_box(df: DataFrame, xmin, xmax, ymin, ymax, c: float) -> DataFrame:
     """One row per grid cell touched by the box ``[xmin, xmax] x [ymin, ymax]``."""
-    return (
-        df.withColumn("_cx", F.explode(F.sequence(_cell(xmin, c), _cell(xmax, c))))
-        .withColumn("_cy", F.explode(F.sequence(_cell(ymin, c), _cell(ymax, c))))
-    )
+    spans = df.select("*", F.sequence(_cell(ymin, c), _cell(ymax, c)).alias("_ys"), F.explode(F.sequence(_cell(xmin, c), _cell(xmax, c))).alias("_cx"))
+    return spans.select(*[F.col(f"`{n}`") for n in spans.columns if n != "_ys"], F.explode("_ys").alias("_cy"))
 
 
 def register_points(df: DataFrame, x: str, y: str, c: float, reach: float) -> DataFrame:
@@ -88,7 +86,7 @@ def pairs_within(
     query = locate(left, lx, ly, c)
     target = register_points(right, rx, ry, c, r)
     joined = query.join(target, [*on, "_cx", "_cy"], "inner").drop("_cx", "_cy")
-    return joined.withColumn(dist_col, distance(lx, ly, rx, ry)).filter(F.col(dist_col) <= F.lit(r))
+    return joined.select("*", distance(lx, ly, rx, ry).alias(dist_col)).filter(F.col(dist_col) <= F.lit(r))
 
 
 def nearest_within(
@@ -140,17 +138,12 @@ def line_segments(lines: DataFrame, geom: str) -> DataFrame:
     """
     g = F.col(geom)
     n = F.size(g)
-    exploded = lines.filter(g.isNotNull() & (n > 0)).withColumn("_i", F.explode(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))))
+    exploded = lines.filter(g.isNotNull() & (n > 0)).select("*", F.explode(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))).alias("_i"))
     a = F.element_at(g, F.col("_i"))
     b = F.element_at(g, F.least(F.col("_i") + 1, n))
-    return (
-        exploded.withColumn("_ax", a["x"])
-        .withColumn("_ay", a["y"])
-        .withColumn("_bx", b["x"])
-        .withColumn("_by", b["y"])
-        .drop("_i")
-        .filter(F.col("_ax").isNotNull() & F.col("_ay").isNotNull() & F.col("_bx").isNotNull() & F.col("_by").isNotNull())
-    )
+    keep = [F.col(f"`{c}`") for c in lines.columns]
+    segs = exploded.select(*keep, a["x"].alias("_ax"), a["y"].alias("_ay"), b["x"].alias("_bx"), b["y"].alias("_by"))
+    return segs.filter(F.col("_ax").isNotNull() & F.col("_ay").isNotNull() & F.col("_bx").isNotNull() & F.col("_by").isNotNull())
 
 
 def register_segments(segments: DataFrame, c: float, reach: float) -> DataFrame:
@@ -162,7 +155,8 @@ def register_segments(segments: DataFrame, c: float, reach: float) -> DataFrame:
     ax, ay, bx, by = (F.col(k) for k in ("_ax", "_ay", "_bx", "_by"))
     length = F.sqrt((bx - ax) * (bx - ax) + (by - ay) * (by - ay))
     pieces = F.greatest(F.lit(1), F.ceil(length / F.lit(c)).cast("int"))
-    cut = segments.withColumn("_n", pieces).withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    counted = segments.select("*", pieces.alias("_n"))
+    cut = counted.select("*", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_k"))
     t0 = F.col("_k") / F.col("_n")
     t1 = (F.col("_k") + 1) / F.col("_n")
     p0x, p0y = ax + t0 * (bx - ax), ay + t0 * (by - ay)

@@ -98,7 +98,7 @@ def rule_counts(spark: SparkSession, batches: DataFrame, findings: DataFrame) ->
     )
 
 
-def column_profile(spark: SparkSession, staged: dict[str, DataFrame], value_domain: DataFrame) -> DataFrame:
+def column_profile(spark: SparkSession, staged: dict[str, DataFrame], value_domain: DataFrame, feats: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per batch and domain column: ``n_filled``, ``n_bad``, ``status`` and ``level``.
 
     Rows exist for every batch of the table and every coded column the table
@@ -110,7 +110,7 @@ def column_profile(spark: SparkSession, staged: dict[str, DataFrame], value_doma
         cols = [c for c in DOMAIN_COLUMNS if c in df.columns]
         present = spark.createDataFrame([(ft, c) for c in cols], "feature_type string, column_name string")
         doms = domain_columns(value_domain).join(F.broadcast(present), ["feature_type", "column_name"], "left_semi")
-        values = coded_values(features(df), ft)
+        values = coded_values(features(df) if not feats or ft not in feats else feats[ft], ft)
         bad = domain_failures(values, value_domain).select("feature_type", "batch_id", "id", "column_name", F.lit(1).alias("_bad"))
         per_col = (
             values.join(doms, ["feature_type", "column_name"], "left_semi")

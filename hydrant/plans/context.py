@@ -26,6 +26,13 @@ class Tables:
     def network(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in ("net_node", "net_arc", "net_connec")}
 
+    @cached_property
+    def features(self) -> dict[str, DataFrame]:
+        """Checkable features of each staged table, built once so every rule of a plan shares them."""
+        from hydrant.operators.features import features
+
+        return {ft: features(df) for ft, df in self.staged.items()}
+
     @cached_property
     def staged(self) -> dict[str, DataFrame]:
         """Staged tables keyed by feature type."""

@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrant.operators import checks, verdicts
-from hydrant.operators.features import BY_NAME, features
+from hydrant.operators.features import BY_NAME
 from hydrant.plans.context import Tables
 
 
 def _findings(t: Tables, types: tuple[str, ...] | None = None) -> DataFrame:
-    staged = t.staged if types is None else {k: v for k, v in t.staged.items() if k in types}
-    return checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"])
+    key = ("findings", types)
+    if key not in t._cache:
+        staged = t.staged if types is None else {k: v for k, v in t.staged.items() if k in types}
+        t._cache[key] = checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"], t.features)
+    return t._cache[key]
 
 
 def _verdicts(t: Tables, types: tuple[str, ...] | None = None) -> DataFrame:
@@ -65,14 +68,14 @@ def link_end_check(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_check(spark: SparkSession, folder: str) -> DataFrame:
     """Staged nodes, arcs and connecs whose catalog id is unknown for their type."""
     t = Tables(spark, folder)
-    frames = [checks.catalog_check(features(t.staged[ft]), t["asset_catalog"], BY_NAME[ft]) for ft in ("NODE", "ARC", "CONNEC")]
+    frames = [checks.catalog_check(t.features[ft], t["asset_catalog"], BY_NAME[ft]) for ft in ("NODE", "ARC", "CONNEC")]
     return checks._union(frames)
 
 
 def domain_check(spark: SparkSession, folder: str) -> DataFrame:
     """Coded values of staged features outside their configured domain."""
     t = Tables(spark, folder)
-    return checks.domain_check({ft: features(df) for ft, df in t.staged.items()}, t["value_domain"])
+    return checks.domain_check(t.features, t["value_domain"])
 
 
 def staged_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +125,7 @@ def rule_counts(spark: SparkSession, folder: str) -> DataFrame:
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery and domain column: empty, all matching or mismatching."""
     t = Tables(spark, folder)
-    return verdicts.column_profile(spark, t.staged, t["value_domain"])
+    return verdicts.column_profile(spark, t.staged, t["value_domain"], t.features)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +137,7 @@ def audit_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered check report of each delivery and feature type."""
     t = Tables(spark, folder)
     counts = verdicts.rule_counts(spark, verdicts.staged_batches(t.staged), _findings(t))
-    profile = verdicts.column_profile(spark, t.staged, t["value_domain"])
+    profile = verdicts.column_profile(spark, t.staged, t["value_domain"], t.features)
     return verdicts.audit_report(counts, profile).drop("message")
 
 
