@@ -320,7 +320,7 @@ def extend_catalogs(entities: DataFrame, asset_catalog: DataFrame) -> DataFrame:
 def with_load_stamp(df: DataFrame, state_types: DataFrame, params: LoadParams, with_work: bool = True) -> DataFrame:
     """Add the load's ``state_type``, its ``state`` (from the lookup), ``workcat_id`` and ``builtdate``."""
     states = state_types.select(F.col("id").cast("smallint").alias("state_type"), F.col("state").cast("smallint").alias("state"))
-    out = df.withColumn("state_type", F.lit(params.state_type).cast("smallint")).join(F.broadcast(states), "state_type", "left")
+    out = df.withColumn("state_type", F.lit(params.state_type).cast("smallint")).join(states, "state_type", "left")
     work = F.lit(params.workcat_id if with_work else None).cast("string")
     built = F.lit(params.builtdate if with_work else None).cast("timestamp_ntz")
     return out.withColumn("workcat_id", work).withColumn("builtdate", built)

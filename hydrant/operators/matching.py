@@ -76,7 +76,7 @@ def state_context(staged: dict[str, DataFrame], value_state_type: DataFrame) ->
     ]
     rows = reduce(lambda a, b: a.unionByName(b), frames).distinct()
     types = value_state_type.select(F.col("id").alias("state_type"), F.col("state").cast("smallint").alias("state_of_type"))
-    out = rows.join(F.broadcast(types), "state_type", "left")
+    out = rows.join(types, "state_type", "left")
     agrees = F.when(F.col("state").isNotNull() & F.col("state_of_type").isNotNull(), F.col("state") == F.col("state_of_type"))
     return out.select(
         "feature_type", "batch_id", "id", "state", "state_type", "state_of_type", agrees.alias("agrees"), (F.col("state_of_type") == 2).alias("is_planned")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hydrant.functions.geometry import geojson_geometry, point_as_line
-from hydrant.operators.checks import DOMAIN_COLUMNS, coded_values, domain_columns, domain_failures
+from hydrant.operators.checks import DOMAIN_COLUMNS, coded_values, domain_columns
 from hydrant.operators.features import STAGED_TYPES, distinct_rows, features
 
 # Report rules of each feature type, in report order, with the level a rule
@@ -103,24 +103,25 @@ def column_profile(spark: SparkSession, staged: dict[str, DataFrame], value_doma
 
     Rows exist for every batch of the table and every coded column the table
     has and a domain covers; ``status`` is ``empty``, ``match`` or
-    ``mismatch`` (level 2), the others level 1.
+    ``mismatch`` (level 2), the others level 1.  Values of all tables are
+    unpivoted into one frame and flagged by a left join to the allowed
+    values (a small lookup), so the only shuffle of the values is the final
+    aggregate.
     """
-    frames = []
-    for ft, df in staged.items():
-        cols = [c for c in DOMAIN_COLUMNS if c in df.columns]
-        present = spark.createDataFrame([(ft, c) for c in cols], "feature_type string, column_name string")
-        doms = domain_columns(value_domain).join(F.broadcast(present), ["feature_type", "column_name"], "left_semi")
-        values = coded_values(features(df) if not feats or ft not in feats else feats[ft], ft)
-        bad = domain_failures(values, value_domain).select("feature_type", "batch_id", "id", "column_name", F.lit(1).alias("_bad"))
-        per_col = (
-            values.join(doms, ["feature_type", "column_name"], "left_semi")
-            .join(bad, ["feature_type", "batch_id", "id", "column_name"], "left")
-            .groupBy("feature_type", "batch_id", "column_name")
-            .agg(F.count("value").alias("_filled"), F.count("_bad").alias("_nbad"))
-        )
-        base = df.select(F.lit(ft).alias("feature_type"), "batch_id").distinct().join(F.broadcast(doms), "feature_type")
-        frames.append(base.join(per_col, ["feature_type", "batch_id", "column_name"], "left"))
-    out = _union(frames)
+    present = spark.createDataFrame(
+        [(ft, c) for ft, df in staged.items() for c in DOMAIN_COLUMNS if c in df.columns], "feature_type string, column_name string"
+    )
+    doms = domain_columns(value_domain).join(F.broadcast(present), ["feature_type", "column_name"], "left_semi")
+    allowed = value_domain.filter(F.col("value").isNotNull()).select("feature_type", "column_name", "value").distinct().withColumn("_ok", F.lit(True))
+    values = _union([coded_values(features(df) if not feats or ft not in feats else feats[ft], ft) for ft, df in staged.items()])
+    per_col = (
+        values.join(doms, ["feature_type", "column_name"], "left_semi")
+        .join(allowed, ["feature_type", "column_name", "value"], "left")
+        .groupBy("feature_type", "batch_id", "column_name")
+        .agg(F.count("value").alias("_filled"), F.count_if(F.col("value").isNotNull() & F.col("_ok").isNull()).alias("_nbad"))
+    )
+    batches = _union([df.select(F.lit(ft).alias("feature_type"), "batch_id").distinct() for ft, df in staged.items()])
+    out = batches.join(doms, "feature_type").join(per_col, ["feature_type", "batch_id", "column_name"], "left")
     filled = F.coalesce(F.col("_filled"), F.lit(0)).cast("long")
     nbad = F.coalesce(F.col("_nbad"), F.lit(0)).cast("long")
     status = F.when(filled == 0, F.lit("empty")).when(nbad == 0, F.lit("match")).otherwise(F.lit("mismatch"))

@@ -18,10 +18,10 @@ def reference_sql() -> dict[str, str]:
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text()
-    from hydrant.plans import feature_checks_sql, loads_sql
+    from hydrant.plans import feature_checks_sql, loads_sql, more_sql, raw_fields_sql
 
-    out.update(feature_checks_sql.REFERENCE_SQL)
-    out.update(loads_sql.REFERENCE_SQL)
+    for module in (feature_checks_sql, loads_sql, raw_fields_sql, more_sql):
+        out.update(module.REFERENCE_SQL)
     return dict(sorted(out.items()))
 
 
