@@ -83,6 +83,31 @@ def to_point(v) -> Column:
     return F.when(shape_ok & x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
 
 
+_LINE = rf"(?i)^LINESTRING\s*(Z?)\s*\((.*)\)$"
+_VERTEX = rf"^\s*({_NUM})\s+({_NUM})(?:\s+({_NUM}))?\s*$"
+
+
+def to_line(v) -> Column:
+    """``array<struct<x, y>>`` from WKT ``LINESTRING (x y, ...)`` (z dropped); null when any vertex is malformed."""
+    t = F.trim(null_rule(v))
+    body = F.regexp_extract(t, _LINE, 2)
+    parts = F.split(body, ",")
+    vertices = F.transform(
+        parts,
+        lambda p: F.when(
+            p.rlike(_VERTEX),
+            F.struct(F.regexp_extract(p, _VERTEX, 1).try_cast("double").alias("x"), F.regexp_extract(p, _VERTEX, 2).try_cast("double").alias("y")),
+        ),
+    )
+    ok = t.rlike(_LINE) & (F.trim(body) != "") & F.forall(vertices, lambda x: x.isNotNull())
+    return F.when(ok, vertices)
+
+
+def to_geometry(v, is_point: bool) -> Column:
+    """Staging geometry from WKT: a point for point layers, a vertex list for line layers."""
+    return to_point(v) if is_point else to_line(v)
+
+
 # Staging fields of raw GeoPackage features and their types.
 RAW_FIELD_TYPES = {
     "id": "string",

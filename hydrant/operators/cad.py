@@ -42,6 +42,23 @@ class LoadParams:
     state_type: int = 2
     workcat_id: str | None = "WK-2026-0001"
     builtdate: _dt.datetime | None = _dt.datetime(2026, 1, 1)
+    # Drainage (UD) projects also record a node and an arc type on loaded features.
+    project_type: str = "WS"
+    node_type: str | None = None
+    arc_type: str | None = None
+
+
+def with_project_types(nodes_or_arcs: DataFrame, params: LoadParams, kind: str, junction: bool = False) -> DataFrame:
+    """Add ``node_type`` (or ``arc_type``) for drainage projects; water supply tables stay as they are.
+
+    Junctions at loose ends always get the placeholder junction type.
+    """
+    if params.project_type != "UD":
+        return nodes_or_arcs
+    if kind == "node":
+        value = JUNCTION_TYPE_ID if junction else params.node_type
+        return nodes_or_arcs.withColumn("node_type", F.lit(value).cast("string"))
+    return nodes_or_arcs.withColumn("arc_type", F.lit(params.arc_type).cast("string"))
 
 
 # --- entity views -----------------------------------------------------------

@@ -45,6 +45,11 @@ def live(df: DataFrame) -> DataFrame:
     return df.filter(F.col("state").isin(*LIVE_STATES))
 
 
+def select_batch(df: DataFrame, batch_id: str) -> DataFrame:
+    """One delivery's rows of a shared, batch-partitioned table (prunes partitions when stored by batch)."""
+    return df.filter(F.col("batch_id") == F.lit(batch_id))
+
+
 def distinct_rows(staged: DataFrame) -> DataFrame:
     """Exact repeats counted once.  Map-side partial aggregation folds copies before the shuffle."""
     return staged.dropDuplicates()

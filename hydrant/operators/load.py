@@ -31,6 +31,17 @@ def passing_batches(gate: DataFrame, feature_type: str, topocontrol: bool) -> Da
     return gate.filter((F.col("feature_type") == feature_type) & F.col(flag)).select("batch_id")
 
 
+PROJECT_TYPES = ("WS", "UD")
+
+
+def require_supply_project(project_type: str) -> None:
+    """Typed-feature loads are defined for water supply (WS) projects only; drainage (UD) loads are refused."""
+    if project_type not in PROJECT_TYPES:
+        raise ValueError(f"unknown project type {project_type!r}; expected one of {PROJECT_TYPES}")
+    if project_type != "WS":
+        raise NotImplementedError("loading typed features is defined for water supply (WS) projects only")
+
+
 def loaded_rows(t: StagedType, staged: DataFrame, gate: DataFrame, topocontrol: bool = False) -> DataFrame:
     """Distinct staged rows of passing batches, as network rows.
 
@@ -151,6 +162,11 @@ def remaining_features(network: dict[str, DataFrame], expl_id: int) -> DataFrame
     return out.filter(~F.col("expl_id").eqNullSafe(F.lit(expl_id)))
 
 
+def delete_ids(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """A network table without the rows whose ``key`` is listed in ``ids`` (an anti join; nothing cascades)."""
+    return table.join(ids.select(key).distinct(), key, "left_anti")
+
+
 def delete_exploitation(table: DataFrame, expl_id: int) -> DataFrame:
     """A network table without the rows of one exploitation (rows with null ``expl_id`` stay)."""
     return table.filter(~F.col("expl_id").eqNullSafe(F.lit(expl_id)))

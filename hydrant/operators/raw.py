@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrant.functions.values import RAW_FIELD_TYPES, convert, null_rule, to_point
+from hydrant.functions.values import RAW_FIELD_TYPES, convert, null_rule, to_geometry, to_point
 
 FEATURE_KEY = ("path", "layer", "fid")
 
@@ -75,6 +75,17 @@ def pack_attributes(raw: DataFrame) -> DataFrame:
     return g.select(*FEATURE_KEY, "attrs", F.size("attrs").cast("int").alias("n_fields"))
 
 
+def stage_table(df: DataFrame, wkt_col: str, is_point: bool, srid: int | None = None) -> DataFrame:
+    """Stage an already open layer: its WKT column becomes ``the_geom`` and the layer's SRID is recorded.
+
+    Rows whose text is not a valid geometry of the layer's kind keep a null
+    ``the_geom`` and ``geom_parsed`` false, for the checks to report.
+    """
+    geom = to_geometry(F.col(wkt_col), is_point)
+    out = df.withColumn("the_geom", geom).withColumn("geom_parsed", F.col("the_geom").isNotNull()).withColumn("srid", F.lit(srid).cast("int"))
+    return out if wkt_col == "the_geom" else out.drop(wkt_col)
+
+
 def stage_wkt(raw: DataFrame, field: str = "geom") -> DataFrame:
     """Point geometry parsed from WKT text of one field; ``parsed`` tells whether it was a valid point."""
     rows = raw.filter(F.col("field") == field)

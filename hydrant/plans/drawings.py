@@ -167,12 +167,13 @@ def import_drawings(spark: SparkSession, folder: str, out_dir: str, params: cad.
     catalog = cad.ensure_junction_catalog(cad.extend_catalogs(entities, t["asset_catalog"]))
     paths = {name: f"{out_dir}/{name}" for name in ("catalog", "nodes", "arcs", "report")}
     catalog.write.mode("overwrite").parquet(paths["catalog"])
-    nodes = cad.load_nodes(entities, t["net_node"], t["value_state_type"], params).drop("source_id")
+    nodes = cad.with_project_types(cad.load_nodes(entities, t["net_node"], t["value_state_type"], params).drop("source_id"), params, "node")
     junctions = cad.load_junctions(entities, t["net_node"], t["value_state_type"], params).select(
         "node_id", "batch_id", "nodecat_id", "state", "state_type", "workcat_id", "builtdate", F.struct("x", "y").alias("the_geom")
     )
+    junctions = cad.with_project_types(junctions, params, "node", junction=True)
     sinks.replace_batches(nodes.unionByName(junctions), paths["nodes"], scope)
-    arcs = cad.load_arcs(entities, t["value_state_type"], params).drop("source_id")
+    arcs = cad.with_project_types(cad.load_arcs(entities, t["value_state_type"], params).drop("source_id"), params, "arc")
     sinks.replace_batches(arcs, paths["arcs"], scope)
     loaded = sinks.read_batches(spark, paths["nodes"]).select("batch_id", F.when(F.col("nodecat_id") == cad.JUNCTION_CATALOG_ID, "junction").otherwise("node").alias("kind"))
     loaded = loaded.unionByName(sinks.read_batches(spark, paths["arcs"]).select("batch_id", F.lit("arc").alias("kind")))

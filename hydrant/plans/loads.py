@@ -88,7 +88,9 @@ def propagate_service_arc(spark: SparkSession, folder: str) -> DataFrame:
     return load.propagate_service_arc(parents)
 
 
-def import_batches(spark: SparkSession, folder: str, out_dir: str, feature_type: str, topocontrol: bool = False) -> dict[str, str]:
+def import_batches(
+    spark: SparkSession, folder: str, out_dir: str, feature_type: str, topocontrol: bool = False, project_type: str = "WS"
+) -> dict[str, str]:
     """The load job for one feature type: gate, load passing batches, write rows and report per batch.
 
     A failed batch loads nothing; its earlier loaded rows are cleared.  The
@@ -98,6 +100,7 @@ def import_batches(spark: SparkSession, folder: str, out_dir: str, feature_type:
     """
     from hydrant.sources import sinks
 
+    load.require_supply_project(project_type)
     checkpoint_root(spark)
     t = Tables(spark, folder)
     gate = _gate(t, feature_type).checkpoint()

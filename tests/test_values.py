@@ -62,3 +62,27 @@ def test_wkt_point(spark, raw, expected):
     df = spark.createDataFrame([(raw,)], "v string")
     got = df.select(values.to_point("v").alias("p")).first().p
     assert (None if got is None else (got.x, got.y)) == expected
+
+
+@pytest.mark.parametrize(
+    "raw, expected",
+    [
+        ("LINESTRING (0 0, 1.5 2)", [(0.0, 0.0), (1.5, 2.0)]),
+        ("linestring z (0 0 9, 1 1 9)", [(0.0, 0.0), (1.0, 1.0)]),
+        ("LINESTRING (0 0, oops)", None),
+        ("LINESTRING EMPTY", None),
+        ("POINT (1 2)", None),
+    ],
+)
+def test_wkt_line(spark, raw, expected):
+    df = spark.createDataFrame([(raw,)], "v string")
+    got = df.select(values.to_line("v").alias("g")).first().g
+    assert (None if got is None else [(p.x, p.y) for p in got]) == expected
+
+
+def test_feature_loads_refuse_drainage_projects():
+    from hydrant.operators import load
+
+    with pytest.raises(NotImplementedError):
+        load.require_supply_project("UD")
+    load.require_supply_project("WS")
