@@ -163,6 +163,20 @@ def dangling_ends(entities: DataFrame, r: float = R_OVERLAP) -> DataFrame:
     return line_ends(drawing_lines(entities)).join(loose, ["batch_id", "line_id"], "left_semi")
 
 
+def _end_node_pairs(ends: DataFrame, net_node: DataFrame, r_end: float) -> tuple[DataFrame, DataFrame]:
+    """Distinct end coordinates paired with distinct node coordinates within ``r_end``, and the node rows.
+
+    Both the junction proposals and the existing-node matches use this one
+    distance join, so a drawing check plans it once.
+    """
+    node_xy = net_node.select(
+        "node_id", "nodecat_id", "state", "expl_id", F.col("the_geom.x").alias("ox"), F.col("the_geom.y").alias("oy")
+    ).filter(F.col("ox").isNotNull() & F.col("oy").isNotNull())
+    node_coords = node_xy.select("ox", "oy").distinct()
+    coord_pairs = spatial.pairs_within(ends.select("x", "y").distinct(), node_coords, r_end)
+    return coord_pairs, node_xy
+
+
 def new_end_nodes(entities: DataFrame, net_node: DataFrame, r_end: float = R_END_NODE) -> DataFrame:
     """Proposed junction positions: ``batch_id, x, y, n_ends``.
 
@@ -172,10 +186,8 @@ def new_end_nodes(entities: DataFrame, net_node: DataFrame, r_end: float = R_END
     stay separate proposals.
     """
     ends = dangling_ends(entities)
-    nodes = net_node.select(F.col("the_geom.x").alias("x"), F.col("the_geom.y").alias("y"))
-    node_groups = spatial.coordinate_groups(nodes, "x", "y", None)
-    coords = ends.select("x", "y").distinct()
-    near_node = spatial.keys_with_match(coords, node_groups, r_end, ["x", "y"], "left_semi")
+    coord_pairs, _nodes = _end_node_pairs(ends, net_node, r_end)
+    near_node = coord_pairs.select("x", "y").distinct()
     exact_points = drawing_points(entities).select("batch_id", "x", "y").distinct()
     free = ends.join(near_node, ["x", "y"], "left_anti").join(exact_points, ["batch_id", "x", "y"], "left_anti")
     return free.groupBy("batch_id", "x", "y").agg(F.count(F.lit(1)).alias("n_ends"))
@@ -189,11 +201,7 @@ def existing_end_nodes(entities: DataFrame, net_node: DataFrame, r_end: float =
     crowd of coincident nodes is one row in the distance join.
     """
     ends = dangling_ends(entities)
-    node_xy = net_node.select(
-        "node_id", "nodecat_id", "state", "expl_id", F.col("the_geom.x").alias("ox"), F.col("the_geom.y").alias("oy")
-    ).filter(F.col("ox").isNotNull() & F.col("oy").isNotNull())
-    node_coords = node_xy.select("ox", "oy").distinct()
-    coord_pairs = spatial.pairs_within(ends.select("x", "y").distinct(), node_coords, r_end)
+    coord_pairs, node_xy = _end_node_pairs(ends, net_node, r_end)
     out = ends.join(coord_pairs, ["x", "y"]).join(node_xy, ["ox", "oy"])
     return out.select(
         "batch_id",
