@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import import_module, resources
 
-MODULES = ("drawings", "feature_checks", "loads", "matching", "raw_fields", "outputs", "ingest", "delivery", "gate")
+MODULES = ("drawings", "feature_checks", "loads", "matching", "raw_fields", "outputs", "delivery", "gate")
 
 
 def reference_sql() -> dict[str, str]:

@@ -16,12 +16,19 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
+        self._derived: dict[object, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def memo(self, key, build):
+        """A derived DataFrame built once per folder view, so one plan reuses it instead of rebuilding it."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
     @cached_property
     def network(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in ("net_node", "net_arc", "net_connec")}

@@ -15,11 +15,8 @@ from hydrant.plans.context import Tables
 
 
 def _findings(t: Tables, types: tuple[str, ...] | None = None) -> DataFrame:
-    key = ("findings", types)
-    if key not in t._cache:
-        staged = t.staged if types is None else {k: v for k, v in t.staged.items() if k in types}
-        t._cache[key] = checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"], t.features)
-    return t._cache[key]
+    staged = t.staged if types is None else {k: v for k, v in t.staged.items() if k in types}
+    return t.memo(("findings", types), lambda: checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"], t.features))
 
 
 def _verdicts(t: Tables, types: tuple[str, ...] | None = None) -> DataFrame:
