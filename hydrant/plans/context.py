@@ -34,13 +34,34 @@ class Tables:
         return {name: self[name] for name in ("net_node", "net_arc", "net_connec")}
 
     @cached_property
-    def features(self) -> dict[str, DataFrame]:
-        """Checkable features of each staged table, built once so every rule of a plan shares them."""
-        from hydrant.operators.features import features
-
-        return {ft: features(df) for ft, df in self.staged.items()}
+    def features(self) -> "_LazyFeatures":
+        """Checkable features of each staged table, built on first use and shared by every rule of a plan."""
+        return _LazyFeatures(self)
 
     @cached_property
     def staged(self) -> dict[str, DataFrame]:
         """Staged tables keyed by feature type."""
         return {"NODE": self["stage_node"], "ARC": self["stage_arc"], "CONNEC": self["stage_connec"], "LINK": self["stage_link"]}
+
+
+class _LazyFeatures(dict):
+    """Feature DataFrames keyed by feature type, each built the first time it is asked for."""
+
+    def __init__(self, tables: Tables):
+        super().__init__()
+        self._tables = tables
+
+    def __missing__(self, ft: str) -> DataFrame:
+        from hydrant.operators.features import features
+
+        self[ft] = features(self._tables.staged[ft])
+        return self[ft]
+
+    def get(self, ft, default=None):
+        return self[ft] if ft in self._tables.staged else default
+
+    def __contains__(self, ft) -> bool:
+        return ft in self._tables.staged
+
+    def __bool__(self) -> bool:
+        return True
