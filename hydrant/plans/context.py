@@ -65,3 +65,18 @@ class _LazyFeatures(dict):
 
     def __bool__(self) -> bool:
         return True
+
+    def __iter__(self):
+        return iter(self._tables.staged)
+
+    def __len__(self) -> int:
+        return len(self._tables.staged)
+
+    def keys(self):
+        return list(self._tables.staged)
+
+    def items(self):
+        return [(ft, self[ft]) for ft in self._tables.staged]
+
+    def values(self):
+        return [self[ft] for ft in self._tables.staged]
