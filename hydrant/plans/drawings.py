@@ -150,7 +150,9 @@ def check_drawings(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     return paths
 
 
-def import_drawings(spark: SparkSession, folder: str, out_dir: str, params: cad.LoadParams = cad.LoadParams()) -> dict[str, str]:
+def import_drawings(
+    spark: SparkSession, folder: str, out_dir: str, params: cad.LoadParams = cad.LoadParams(), topocontrol: bool = False
+) -> dict[str, str]:
     """The drawing load job.
 
     Unknown layers are added to the catalog and the junction entry made
@@ -158,6 +160,8 @@ def import_drawings(spark: SparkSession, folder: str, out_dir: str, params: cad.
     load report (features created per batch and kind).  Node, junction and
     arc ids are deterministic, and each output replaces the partitions of
     the drawing's batches, so a rerun replaces the batch's loaded rows.
+    With ``topocontrol`` the arcs are connected to the nearest live node
+    within 0.5 (existing or just loaded) at each end.
     """
     from hydrant.sources import sinks
 
@@ -174,6 +178,12 @@ def import_drawings(spark: SparkSession, folder: str, out_dir: str, params: cad.
     junctions = cad.with_project_types(junctions, params, "node", junction=True)
     sinks.replace_batches(nodes.unionByName(junctions), paths["nodes"], scope)
     arcs = cad.with_project_types(cad.load_arcs(entities, t["value_state_type"], params).drop("source_id"), params, "arc")
+    if topocontrol:
+        from hydrant.operators import load
+
+        loaded_nodes = sinks.read_batches(spark, paths["nodes"]).select("node_id", "state", "the_geom")
+        nodes_now = t["net_node"].select("node_id", "state", "the_geom").unionByName(loaded_nodes)
+        arcs = arcs.join(load.end_nodes(arcs, nodes_now, "arc_id"), "arc_id", "left")
     sinks.replace_batches(arcs, paths["arcs"], scope)
     loaded = sinks.read_batches(spark, paths["nodes"]).select("batch_id", F.when(F.col("nodecat_id") == cad.JUNCTION_CATALOG_ID, "junction").otherwise("node").alias("kind"))
     loaded = loaded.unionByName(sinks.read_batches(spark, paths["arcs"]).select("batch_id", F.lit("arc").alias("kind")))

@@ -55,3 +55,25 @@ def test_load_job_matches_query_and_is_idempotent(spark, sf0001):
     assert _rows(written, ["arc_id", "node_1", "node_2"]) == _rows(expected, ["arc_id", "node_1", "node_2"])
     report = sinks.read_batches(spark, paths["report"])
     assert report.filter(~F.col("passed") & (F.col("n_inserted") > 0)).count() == 0
+
+
+def test_drawing_load_with_topology_control_connects_arcs(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="hydrant-cad-topo-")
+    paths = drawings.import_drawings(spark, sf0001, out, topocontrol=True)
+    arcs = sinks.read_batches(spark, paths["arcs"])
+    assert {"node_1", "node_2"} <= set(arcs.columns)
+    assert arcs.filter(F.col("node_1").isNotNull() | F.col("node_2").isNotNull()).count() > 0
+
+
+def test_whole_delivery_jobs_agree_with_single_steps(spark, sf0001):
+    from hydrant.plans import delivery
+
+    report = delivery.import_full_delivery(spark, sf0001)
+    nodes = report.filter("feature_type = 'NODE'").agg(F.sum("n_loaded")).first()[0]
+    assert nodes == loads.import_node_batch(spark, sf0001).count()
+    assert report.filter(~F.col("passed") & (F.col("n_loaded") > 0)).count() == 0
+    counts = delivery.delete_and_reimport(spark, sf0001).collect()
+    assert {r.feature_type for r in counts} == {"NODE", "ARC", "CONNEC"}
+    for r in counts:
+        assert r.n_after_delete == r.n_before - r.n_deleted
+        assert r.n_after_import == r.n_after_delete + r.n_reimported
