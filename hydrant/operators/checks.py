@@ -8,6 +8,7 @@ verdict turns into 3 only when the row has nothing worse).
 
 from __future__ import annotations
 
+import weakref
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -236,12 +237,23 @@ def catalog_check(feats: DataFrame, asset_catalog: DataFrame, t: StagedType) ->
     )
 
 
+_CODED_VALUES: "weakref.WeakKeyDictionary[DataFrame, dict[str, DataFrame]]" = weakref.WeakKeyDictionary()
+
+
 def coded_values(feats: DataFrame, feature_type: str) -> DataFrame:
     """Features unpivoted to ``feature_type, batch_id, id, column_name, value`` over the coded columns they have.
 
     Values are text; integers print in plain decimal.  Nulls are kept, so
-    profiles can count filled values.
+    profiles can count filled values.  The frame is built once per features
+    frame, so the domain rule and the column profile of one plan share it.
     """
+    built = _CODED_VALUES.setdefault(feats, {})
+    if feature_type not in built:
+        built[feature_type] = _coded_values(feats, feature_type)
+    return built[feature_type]
+
+
+def _coded_values(feats: DataFrame, feature_type: str) -> DataFrame:
     cols = [c for c in DOMAIN_COLUMNS if c in feats.columns]
     as_text = feats.select("batch_id", "id", *[F.col(c).cast("string").alias(c) for c in cols])
     long = as_text.unpivot(["batch_id", "id"], cols, "column_name", "value")
