@@ -15,12 +15,10 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from hydrant.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=4, app_name="hydrant-tests")
+    session = build_session("local[4]", shuffle_partitions=4, app_name="hydrant-tests", spark__driver__memory="3g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="hydrant-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hydrant-test-ckpt-"))
     yield session
     session.stop()
 
