@@ -46,7 +46,7 @@ BEGIN, INSIDE, OUTSIDE = range(3)
 PIECE_WORDS = 60
 
 #: By so much a token's score as a secret must exceed that of an ordinary word.
-CAUTION = 3.0
+CAUTION = 2.0
 
 #: Neighbours whose words count, by distance.
 NEIGHBOURS = (-3, -2, -1, 1)
@@ -300,6 +300,26 @@ def with_secrets(docs: DataFrame, tagger: SecretTagger, text_col: str = "text",
     return docs.mapInArrow(partial(_spans, tagger=tagger, text=docs.columns.index(text_col), name=spans_col), schema)
 
 
+def redact(docs: DataFrame, spans_col: str, text_col: str = "text", mark: str = "<secret>") -> DataFrame:
+    """``docs`` without the column of spans, and with ``mark`` for each span or run of spans that overlap.
+
+    A column ``n_chars`` is set to the new length where a text has changed.
+    """
+    text, spans = F.col(text_col), F.col(spans_col)
+    # The text between spans: from the furthest end so far to the next start.
+    zero = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
+    step = lambda a, s: F.struct(
+        F.greatest(a["end"], s["end"]).alias("end"),
+        F.when(s["start"] < a["end"], a["text"]).otherwise(F.concat(a["text"], F.substring(text, a["end"] + 1, s["start"] - a["end"]), F.lit(mark))).alias("text"),
+    )
+    clean = F.aggregate(spans, zero, step, lambda a: F.concat(a["text"], F.substring(text, a["end"] + 1, F.length(text))))
+    changed = F.size(spans) > 0
+    docs = docs.withColumn(text_col, F.when(changed, clean).otherwise(text))
+    if "n_chars" in docs.columns:
+        docs = docs.withColumn("n_chars", F.when(changed, F.char_length(text_col)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return docs.drop(spans_col)
+
+
 def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All secrets of every document: counts by fixed pattern, a digest of their spans, and all spans as text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
