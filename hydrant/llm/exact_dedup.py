@@ -36,6 +36,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make neighbours with the same node, digest and size one entry: the last of them, with all copies."""
     held: pa.RecordBatch | None = None
     for batch in batches:
+        batch = pa.RecordBatch.from_arrays(batch.columns, names=batch.schema.names)  # Spark's batches differ in what may be null
         rows = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks()
         if not rows.num_rows:
             continue
