@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrant.llm.chunks import ChunkEncoder, gather, text_slices
+from hydrant.llm.chunks import ChunkEncoder, gather, text_slices, worker_encoder
 from hydrant.sources.tables import read_table
 
 #: White space as Unicode defines it.
@@ -144,15 +144,14 @@ class BytePairs:
         return gather(self.piece_bytes, self.piece_start[ids], self.piece_length[ids]).tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=4)
-def byte_pairs(tokenizer_file: str) -> tuple[BytePairs, ChunkEncoder]:
-    """The model and its encoder, one for each Python worker."""
-    model = BytePairs(tokenizer_file)
-    return model, ChunkEncoder(model.encode)
+@lru_cache(maxsize=1)
+def byte_pairs(tokenizer_file: str) -> BytePairs:
+    """The model, one for each Python worker."""
+    return BytePairs(tokenizer_file)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
-    _, encode = byte_pairs(tokenizer_file)
+    encode = worker_encoder(f"byte pairs of {tokenizer_file}", lambda: ChunkEncoder(byte_pairs(tokenizer_file).encode))
     for batch in text_slices(batches):
         ids, lengths = encode(batch.column(1))
         offsets = pa.py_buffer((np.concatenate([[0], np.cumsum(lengths)]) * 4).astype("<i4").tobytes())
@@ -171,7 +170,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
-    model, _ = byte_pairs(tokenizer_file)
+    model = byte_pairs(tokenizer_file)
     for batch in text_slices(batches, text=2):
         texts = [model.decode(np.frombuffer(x or b"", "<u4")) for x in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])

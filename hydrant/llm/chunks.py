@@ -9,7 +9,6 @@ then looks it up, which is several times faster than encoding running text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -23,10 +22,10 @@ BLANKS = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 BOUNDARY = f"([^{BLANKS}])([ \n])"
 
 #: Chunks and characters that a task remembers (some 150 bytes a chunk); beyond either the table starts anew.
-MAX_CHUNKS, MAX_CHARS = 600_000, 16_000_000
+MAX_CHUNKS, MAX_CHARS = 400_000, 12_000_000
 
 #: Bytes of text that are worked on at once, which bounds a task's memory.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -39,6 +38,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = SL
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()
 
 
 def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -116,9 +116,23 @@ class ChunkEncoder:
         return ids, lengths
 
 
-@lru_cache(maxsize=4)
+_KEPT: dict[str, ChunkEncoder] = {}
+
+
+def worker_encoder(name: str, build: Callable[[], ChunkEncoder]) -> ChunkEncoder:
+    """The Python worker's encoder of that name; tasks in turn share its table, and a worker has one table at a time."""
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = build()
+    return _KEPT[name]
+
+
 def library_encoder(tokenizer_file: str) -> ChunkEncoder:
-    """The encoder of a ``tokenizers`` JSON file, one for each Python worker."""
+    """The encoder of a ``tokenizers`` JSON file."""
+    return worker_encoder(tokenizer_file, lambda: _library_encoder(tokenizer_file))
+
+
+def _library_encoder(tokenizer_file: str) -> ChunkEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)

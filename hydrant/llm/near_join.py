@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrant.llm.chunks import ChunkEncoder, text_slices
+from hydrant.llm.chunks import ChunkEncoder, text_slices, worker_encoder
 from hydrant.llm.components import components
 from hydrant.session import stored
 from hydrant.sources.tables import read_table
@@ -87,7 +87,7 @@ def _prefixes(values: np.ndarray, counts: np.ndarray, tries: int, length: int) -
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int, tries: int, length: int) -> Iterator[pa.RecordBatch]:
-    encode = ChunkEncoder(_word_hashes)
+    encode = worker_encoder("word hashes", lambda: ChunkEncoder(_word_hashes))
     for batch in text_slices(batches):
         values, counts = shingles(*encode(batch.column(1)), size)
         prefixes = _prefixes(values, counts, tries, length) if len(values) else np.zeros((0, tries), np.int64)
@@ -119,7 +119,7 @@ def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 def _verify(group: pd.DataFrame, size: int, threshold: float) -> pd.DataFrame:
     """Links between the two parts of a group, or within its only part: for each text its links and the least text they lead to."""
     group = group.drop_duplicates("node")
-    encode = ChunkEncoder(_word_hashes)
+    encode = worker_encoder("word hashes", lambda: ChunkEncoder(_word_hashes))
     values, counts = shingles(*encode(pa.array(group["text"], pa.string())), size)
     sets = [np.unique(s) for s in np.split(values, np.cumsum(counts)[:-1])]
     node, part = group["node"].to_numpy(), group["part"].to_numpy()

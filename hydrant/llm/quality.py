@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hydrant.llm.chunks import ChunkEncoder, text_slices
+from hydrant.llm.chunks import ChunkEncoder, text_slices, worker_encoder
 from hydrant.sources.tables import read_table
 
 #: The model is fitted on at most so many labelled documents, taken in order of a hash of their id.
@@ -153,7 +153,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: QualityModel, text: int, name: str) -> Iterator[pa.RecordBatch]:
-    encode = ChunkEncoder(_codes)
+    encode = worker_encoder("quality features", lambda: ChunkEncoder(_codes))
     for batch in text_slices(batches, text=text):
         score = model.score(*encode(batch.column(text)))
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())], names=[*batch.schema.names, name])

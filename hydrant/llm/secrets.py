@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hydrant.llm.chunks import ChunkEncoder, text_slices
+from hydrant.llm.chunks import ChunkEncoder, text_slices, worker_encoder
 from hydrant.sources.tables import read_table
 
 #: An assignment of 12 or more characters to a telling name, an access key, and a long hexadecimal number.
@@ -276,7 +276,7 @@ def tagged_spans(texts: pa.Array, tagger: SecretTagger, encode: ChunkEncoder) ->
 
 
 def _spans(batches: Iterator[pa.RecordBatch], tagger: SecretTagger, text: int, name: str) -> Iterator[pa.RecordBatch]:
-    encode = ChunkEncoder(_codes)
+    encode = worker_encoder("secret features", lambda: ChunkEncoder(_codes))
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
     for batch in text_slices(batches, text=text):
         rows = []
