@@ -22,7 +22,7 @@ BLANKS = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 BOUNDARY = f"([^{BLANKS}])([ \n])"
 
 #: Chunks and characters that a task remembers (some 150 bytes a chunk); beyond either the table starts anew.
-MAX_CHUNKS, MAX_CHARS = 400_000, 12_000_000
+MAX_CHUNKS, MAX_CHARS = 300_000, 9_000_000
 
 #: Bytes of text that are worked on at once, which bounds a task's memory.
 SLICE_BYTES = 4_000_000
