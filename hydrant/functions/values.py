@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 # Markers that mean "no value" in delivered text.
 NULL_MARKERS = ("", "NULL")
 
-_INT = r"^[+-]?[0-9]+$"
+_INT = r"^[+-]?[0-9]+\z"
 _NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_DOUBLE = rf"^{_NUM}$"
+_DOUBLE = rf"^{_NUM}\z"
 # Accepted spellings of true and false, compared after trimming and lower-casing.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
-_DATE = r"^([0-9]{4})(-|/)([0-9]{2})\2([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.[0-9]+)?)?$"
-_POINT = rf"(?i)^POINT\s*(Z?)\s*\(\s*({_NUM})\s+({_NUM})(?:\s+({_NUM}))?\s*\)$"
+_DATE = r"^([0-9]{4})(-|/)([0-9]{2})\2([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.[0-9]+)?)?\z"
+_POINT = rf"(?i)^POINT\s*(Z?)\s*\(\s*({_NUM})\s+({_NUM})(?:\s+({_NUM}))?\s*\)\z"
 
 
 def _col(c) -> Column:
@@ -83,8 +83,8 @@ def to_point(v) -> Column:
     return F.when(shape_ok & x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
 
 
-_LINE = rf"(?i)^LINESTRING\s*(Z?)\s*\((.*)\)$"
-_VERTEX = rf"^\s*({_NUM})\s+({_NUM})(?:\s+({_NUM}))?\s*$"
+_LINE = rf"(?i)^LINESTRING\s*(Z?)\s*\((.*)\)\z"
+_VERTEX = rf"^\s*({_NUM})\s+({_NUM})(?:\s+({_NUM}))?\s*\z"
 
 
 def to_line(v) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hydrant.operators import checks, verdicts
 from hydrant.operators.features import BY_NAME
 from hydrant.plans.context import Tables
+from hydrant.session import checkpoint_root, stored
 
 
 def _findings(t: Tables, types: tuple[str, ...] | None = None) -> DataFrame:
@@ -133,7 +134,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 def audit_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered check report of each delivery and feature type."""
     t = Tables(spark, folder)
-    counts = verdicts.rule_counts(spark, verdicts.staged_batches(t.staged), _findings(t))
+    counts = verdicts.rule_counts(spark, verdicts.staged_batches(t.staged), stored(_findings(t), "findings"))
     profile = verdicts.column_profile(spark, t.staged, t["value_domain"], t.features)
     return verdicts.audit_report(counts, profile).drop("message")
 
@@ -153,13 +154,14 @@ def export_flagged_geojson(spark: SparkSession, folder: str) -> DataFrame:
 def check_batches(spark: SparkSession, folder: str, out_dir: str, types: tuple[str, ...] | None = None) -> dict[str, str]:
     """The feature check job: validate, then write findings, verdicts, report and GeoJSON per batch.
 
-    Every output is partitioned by ``batch_id`` and written with per-batch
-    replacement, so rerunning a batch replaces its earlier results and leaves
-    other batches alone.  Findings are checkpointed once and reused by every
+    Every output is partitioned by feature type and ``batch_id`` and written
+    with per-batch replacement, so rerunning a batch replaces its earlier
+    results and leaves other batches and types alone.  Findings are checkpointed once and reused by every
     output instead of being recomputed.
     """
     from hydrant.sources import sinks
 
+    checkpoint_root(spark)
     t = Tables(spark, folder)
     staged = t.staged if types is None else {k: v for k, v in t.staged.items() if k in types}
     found = checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"]).checkpoint()
@@ -168,7 +170,7 @@ def check_batches(spark: SparkSession, folder: str, out_dir: str, types: tuple[s
     batches = verdicts.staged_batches(staged)
     report = verdicts.audit_report(verdicts.rule_counts(spark, batches, found), verdicts.column_profile(spark, staged, t["value_domain"]))
     flagged = verdicts.flagged_geojson(verdicts.flagged_features(staged, verdict))
-    scope = batches.select("batch_id").distinct()
+    scope = batches.select("feature_type", "batch_id").distinct()
     paths = {name: f"{out_dir}/{name}" for name in ("findings", "verdicts", "report", "geojson")}
     sinks.replace_batches(found, paths["findings"], scope)
     sinks.replace_batches(verdict, paths["verdicts"], scope)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hydrant.operators import checks, load, verdicts
 from hydrant.operators.features import BY_NAME
 from hydrant.plans.context import Tables
-from hydrant.session import checkpoint_root
+from hydrant.session import checkpoint_root, stored
 
 # The exploitation removed by the delete-and-reimport example.
 DEFAULT_EXPL_ID = 3
@@ -34,7 +34,7 @@ def import_node_batch(spark: SparkSession, folder: str) -> DataFrame:
 def import_arc_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Staged arcs of passing batches, with end nodes from the live network within 0.5."""
     t = Tables(spark, folder)
-    return load.load_arcs(t["stage_arc"], _gate(t, "ARC"), t["net_node"])
+    return load.load_arcs(t["stage_arc"], stored(_gate(t, "ARC"), "gate"), t["net_node"])
 
 
 def import_link_batch(spark: SparkSession, folder: str) -> DataFrame:

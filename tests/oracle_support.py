@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -12,7 +13,7 @@ import duckdb
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every Parquet table of ``folder`` as a view of its own name."""
-    con = duckdb.connect()
+    con = duckdb.connect(config={"memory_limit": "3GB", "threads": 4, "temp_directory": tempfile.gettempdir()})
     for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -7,6 +7,8 @@ import tempfile
 import threading
 from collections import Counter
 
+import pytest
+
 from hydrant.operators import checks, matching
 from hydrant.plans import feature_checks, outputs
 from hydrant.sources import sinks
@@ -32,19 +34,38 @@ def test_negative_zero_occupies_the_same_position(spark):
 def test_findings_write_stopped_part_way_then_rerun(spark, sf0001):
     target = os.path.join(tempfile.mkdtemp(prefix="hydrant-stop-"), "findings")
     outputs.write_findings(spark, sf0001, target)
-    sc = spark.sparkContext
-    stopper = threading.Timer(1.5, lambda: sc.cancelJobGroup("stopped-run"))
-    sc.setJobGroup("stopped-run", "a run that is stopped part-way", interruptOnCancel=True)
+    context, over = spark.sparkContext, threading.Event()
+
+    def stop_once_writing():
+        while not over.wait(0.005):
+            if any(name.startswith((".spark-staging", "_temporary")) for name in os.listdir(target)):
+                context.cancelAllJobs()
+
+    stopper = threading.Thread(target=stop_once_writing)
     stopper.start()
     try:
-        outputs.write_findings(spark, sf0001, target)
-    except Exception:
-        pass
+        with pytest.raises(Exception, match="(?i)cancel"):
+            outputs.write_findings(spark, sf0001, target)
     finally:
-        stopper.cancel()
-        sc.setJobGroup("after-stop", "normal work")
+        over.set()
+        stopper.join()
     outputs.write_findings(spark, sf0001, target)
     cols = ["feature_type", "batch_id", "id", "rule", "level"]
     got = Counter(tuple(r) for r in sinks.read_batches(spark, target).select(*cols).collect())
     want = Counter(tuple(r) for r in feature_checks.staged_findings(spark, sf0001).select(*cols).collect())
     assert got == want
+
+
+def test_checks_of_single_types_keep_each_other(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="hydrant-types-")
+    for feature_type in ("NODE", "LINK"):
+        paths = feature_checks.check_batches(spark, sf0001, out, (feature_type,))
+    kinds = {r.feature_type for r in sinks.read_batches(spark, paths["findings"]).select("feature_type").distinct().collect()}
+    assert kinds == {"NODE", "LINK"}
+
+
+def test_batch_ids_stay_text(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="hydrant-ids-"), "rows")
+    rows = spark.createDataFrame([("007", 1)], "batch_id string, n int")
+    sinks.replace_batches(rows, target, rows.select("batch_id"))
+    assert [tuple(r) for r in sinks.read_batches(spark, target).collect()] == [("007", 1)]
