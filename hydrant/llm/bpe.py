@@ -23,7 +23,7 @@ from hydrant.llm.chunks import ChunkEncoder, gather, text_slices, worker_encoder
 from hydrant.sources.tables import read_table
 
 #: White space as Unicode defines it.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: The split pattern of the byte-level vocabularies.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
