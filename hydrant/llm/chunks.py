@@ -24,6 +24,9 @@ BOUNDARY = f"([^{BLANKS}])([ \n])"
 #: Chunks and characters that a task remembers (some 150 bytes a chunk); beyond either the table starts anew.
 MAX_CHUNKS, MAX_CHARS = 300_000, 9_000_000
 
+#: So many new chunks are encoded in one call, which is faster than one by one.
+JOINED = 1024
+
 #: Bytes of text that are worked on at once, which bounds a task's memory.
 SLICE_BYTES = 4_000_000
 
@@ -139,9 +142,24 @@ def _library_encoder(tokenizer_file: str) -> ChunkEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    exact = [(i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)]
+
+    def singly(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         each = [x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         length = np.fromiter(map(len, each), np.int64, len(each))
         return np.fromiter(chain.from_iterable(each), np.int64, int(length.sum())), length
 
+    def joined(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Texts never merge across a special token, so one between chunks tells their ids apart.
+        mark, content = exact[0]
+        text = content.join(chunks)
+        if text.count(content) != len(chunks) - 1:
+            return singly(chunks)
+        ids = np.array([*tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, mark], np.int64)
+        return ids[ids != mark], np.diff(np.flatnonzero(ids == mark), prepend=-1) - 1
+
+    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        groups = [(joined if exact else singly)(chunks[k : k + JOINED]) for k in range(0, len(chunks), JOINED)]
+        return np.concatenate([ids for ids, _ in groups]), np.concatenate([length for _, length in groups])
+
     return ChunkEncoder(encode)
