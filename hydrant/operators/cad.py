@@ -344,8 +344,8 @@ def extend_catalogs(entities: DataFrame, asset_catalog: DataFrame) -> DataFrame:
 
 def with_load_stamp(df: DataFrame, state_types: DataFrame, params: LoadParams, with_work: bool = True) -> DataFrame:
     """Add the load's ``state_type``, its ``state`` (from the lookup), ``workcat_id`` and ``builtdate``."""
-    states = state_types.select(F.col("id").cast("smallint").alias("state_type"), F.col("state").cast("smallint").alias("state"))
-    out = df.withColumn("state_type", F.lit(params.state_type).cast("smallint")).join(states, "state_type", "left")
+    state = state_types.filter(F.col("id") == params.state_type).agg(F.max("state").cast("smallint")).scalar()
+    out = df.withColumn("state_type", F.lit(params.state_type).cast("smallint")).withColumn("state", state)
     work = F.lit(params.workcat_id if with_work else None).cast("string")
     built = F.lit(params.builtdate if with_work else None).cast("timestamp_ntz")
     return out.withColumn("workcat_id", work).withColumn("builtdate", built)
@@ -477,3 +477,29 @@ def loaded_features(entities: DataFrame, net_node: DataFrame, state_types: DataF
         F.size("the_geom").alias("n_vertices"),
     )
     return nodes.unionByName(junctions).unionByName(arcs)
+
+
+def load_report(entities: DataFrame, net_node: DataFrame, state_types: DataFrame, plan_psector: DataFrame, params: LoadParams, user: str) -> DataFrame:
+    """Per drawing batch and kind of feature: how many a load inserts, none included, and the parameters it uses.
+
+    ``psector`` is the user's default plan sector, for planned loads (state 2) only.
+    """
+    counts = loaded_features(entities, net_node, state_types, params).groupBy("batch_id", "kind").agg(F.count("*").alias("n_inserted"))
+    types = (("node", NEW_NODE_TYPE), ("junction", JUNCTION_TYPE_ID), ("arc", NEW_ARC_TYPE))
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(type_id).alias("type_id")) for kind, type_id in types])
+    rows = entities.select("batch_id").distinct().select("batch_id", F.inline(kinds)).join(counts, ["batch_id", "kind"], "left")
+    stamped = with_load_stamp(rows, state_types, params)
+    own_sector = plan_psector.filter(F.col("cur_user") == user).agg(F.max("name")).scalar()
+    with_work = F.col("kind") != "junction"
+    return stamped.select(
+        "batch_id",
+        "kind",
+        F.coalesce("n_inserted", F.lit(0)).cast("long").alias("n_inserted"),
+        "type_id",
+        "state",
+        "state_type",
+        F.when(with_work, F.col("workcat_id")).alias("workcat_id"),
+        F.when(with_work, F.col("builtdate")).alias("builtdate"),
+        F.lit(False).alias("topocontrol"),
+        F.when(F.col("state") == 2, own_sector).alias("psector"),
+    )

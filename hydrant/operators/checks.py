@@ -9,6 +9,7 @@ verdict turns into 3 only when the row has nothing worse).
 from __future__ import annotations
 
 import weakref
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,16 @@ R_CONNEC = 0.1
 R_ARC = 0.5
 R_LINK = 0.1
 
+
+@dataclass(frozen=True)
+class Radii:
+    """A project's own search distances for the node, connec and arc rules."""
+
+    node: float = R_NODE
+    connec: float = R_CONNEC
+    arc: float = R_ARC
+
+
 # Coded columns checked against their value domains, in check order.
 DOMAIN_COLUMNS = (
     "epa_type",
@@ -145,17 +156,25 @@ def covered_coordinates(coords: DataFrame, network_points: DataFrame, r: float)
     return spatial.keys_with_match(q, groups, r, ["x", "y"], "left_semi")
 
 
-def arc_endpoint_check(stage_arc: DataFrame, net_node: DataFrame, r: float = R_ARC, feats: DataFrame | None = None) -> DataFrame:
+def arc_endpoint_check(
+    stage_arc: DataFrame, net_node: DataFrame, r: float = R_ARC, feats: DataFrame | None = None, delivered: DataFrame | None = None
+) -> DataFrame:
     """Arc ends with no live network node within ``r``: ``batch_id, id, rule, level``.
 
     Only existing nodes count, so nodes of a delivery must be loaded before
-    its arcs.  Null or empty geometry breaks both rules.  ``feats`` are the
+    its arcs; ``delivered`` are such loaded nodes, which count for the arcs of
+    their own ``batch_id`` only.  Null or empty geometry breaks both rules.  ``feats`` are the
     arc features when the caller has them already.
     """
     ends = _end_rows(features(stage_arc) if feats is None else feats)
     nodes = live(net_node).select(F.col("the_geom.x").alias("x"), F.col("the_geom.y").alias("y"))
     covered = covered_coordinates(ends, nodes, r)
     unmatched = ends.join(covered, ["x", "y"], "left_anti")
+    if delivered is not None:
+        own = live(delivered).select("batch_id", F.col("the_geom.x").alias("ox"), F.col("the_geom.y").alias("oy")).distinct()
+        coords = unmatched.select("batch_id", "x", "y").distinct()
+        met = spatial.pairs_within(coords, own, r, on=["batch_id"]).select("batch_id", "x", "y").distinct()
+        unmatched = unmatched.join(met, ["batch_id", "x", "y"], "left_anti")
     rule = F.when(F.col("line_end") == "start", "arc_start_unmatched").otherwise("arc_end_unmatched")
     return unmatched.select("batch_id", "id", rule.alias("rule"), F.lit(2).alias("level"))
 
@@ -296,21 +315,24 @@ def findings_for_type(
     asset_catalog: DataFrame | None,
     value_domain: DataFrame,
     feats: DataFrame | None = None,
+    radii: Radii = Radii(),
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
     """Every finding of one staged table, ``feature_type, batch_id, id, rule, level``.
 
     ``feats`` are the table's features when the caller has them already, so
     one plan shares a single feature computation between all rules.
+    ``delivered`` are nodes already loaded from the same deliveries as the arcs.
     """
     ft = F.lit(t.feature_type).alias("feature_type")
     feats = features(staged) if feats is None else feats
     parts = [duplicate_keys(staged, t.feature_type).select("feature_type", "batch_id", "id", F.lit("duplicate_key").alias("rule"), "level")]
     if t is NODE:
-        parts.append(proximity(feats, network["net_node"], R_NODE, "node").select(ft, "batch_id", "id", "rule", "level"))
+        parts.append(proximity(feats, network["net_node"], radii.node, "node").select(ft, "batch_id", "id", "rule", "level"))
     elif t is CONNEC:
-        parts.append(proximity(feats, network["net_connec"], R_CONNEC, "connec").select(ft, "batch_id", "id", "rule", "level"))
+        parts.append(proximity(feats, network["net_connec"], radii.connec, "connec").select(ft, "batch_id", "id", "rule", "level"))
     elif t is ARC:
-        parts.append(arc_endpoint_check(staged, network["net_node"], R_ARC, feats).select(ft, "batch_id", "id", "rule", "level"))
+        parts.append(arc_endpoint_check(staged, network["net_node"], radii.arc, feats, delivered).select(ft, "batch_id", "id", "rule", "level"))
     elif t is LINK:
         start = link_start_check(staged, network["net_connec"], R_LINK, feats).filter(F.col("level") == 2)
         end = link_end_check(staged, network["net_arc"], network["net_connec"], R_LINK, feats).filter(F.col("level") == 2)
@@ -337,11 +359,13 @@ def staged_findings(
     asset_catalog: DataFrame,
     value_domain: DataFrame,
     feats: dict[str, DataFrame] | None = None,
+    radii: Radii = Radii(),
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
     """Findings of every staged table given in ``staged`` (keyed by feature type)."""
     feats = feats or {}
     frames = [
-        findings_for_type(t, staged[t.feature_type], network, asset_catalog, value_domain, feats.get(t.feature_type))
+        findings_for_type(t, staged[t.feature_type], network, asset_catalog, value_domain, feats.get(t.feature_type), radii, delivered)
         for t in STAGED_TYPES
         if t.feature_type in staged
     ]

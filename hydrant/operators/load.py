@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrant.functions.geometry import first_vertex, last_vertex
-from hydrant.operators import checks
+from hydrant.operators import checks, spatial
 from hydrant.operators.features import ARC, CONNEC, NODE, StagedType, distinct_rows, live
 
 # Radius within which an arc end connects to a node.
@@ -62,20 +62,39 @@ def loaded_rows(t: StagedType, staged: DataFrame, gate: DataFrame, topocontrol:
     return rows.select(key, *cols)
 
 
-def end_nodes(arcs: DataFrame, nodes: DataFrame, key: str, geom: str = "the_geom", r: float = R_ARC_NODE) -> DataFrame:
+def end_nodes(
+    arcs: DataFrame, nodes: DataFrame, key: str, geom: str = "the_geom", r: float = R_ARC_NODE, delivered: DataFrame | None = None
+) -> DataFrame:
     """``key, node_1, node_2``: the live node nearest to each arc's first and last vertex within ``r``.
 
     Ties go to the lowest node id; no node in range, or an empty geometry,
-    gives null.  Arc ends are matched as distinct coordinates.
+    gives null.  Arc ends are matched as distinct coordinates.  ``delivered``
+    are nodes that count for the arcs of their own ``batch_id`` only.
     """
     first, last = first_vertex(geom), last_vertex(geom)
     ends = arcs.select(key, first["x"].alias("sx"), first["y"].alias("sy"), last["x"].alias("ex"), last["y"].alias("ey"))
     coords = ends.select(F.col("sx").alias("x"), F.col("sy").alias("y")).unionByName(ends.select(F.col("ex").alias("x"), F.col("ey").alias("y")))
     live_nodes = live(nodes).select("node_id", F.col("the_geom.x").alias("x"), F.col("the_geom.y").alias("y"))
     best = checks.nearest_point_id(coords, live_nodes, "node_id", r)
-    at_start = best.select(F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("node_id").alias("node_1"))
-    at_end = best.select(F.col("x").alias("ex"), F.col("y").alias("ey"), F.col("node_id").alias("node_2"))
-    return ends.join(at_start, ["sx", "sy"], "left").join(at_end, ["ex", "ey"], "left").select(key, "node_1", "node_2")
+    by = []
+    if delivered is not None:
+        by = ["batch_id"]
+        ends = ends.join(arcs.select(key, "batch_id"), key)
+        best = _nearest_of_both(ends, best, delivered, r)
+    at_start = best.select(*by, F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("node_id").alias("node_1"))
+    at_end = best.select(*by, F.col("x").alias("ex"), F.col("y").alias("ey"), F.col("node_id").alias("node_2"))
+    return ends.join(at_start, [*by, "sx", "sy"], "left").join(at_end, [*by, "ex", "ey"], "left").select(key, "node_1", "node_2")
+
+
+def _nearest_of_both(ends: DataFrame, best: DataFrame, delivered: DataFrame, r: float) -> DataFrame:
+    """Per batch and coordinate of its arc ends: the nearest of the network's nodes (``best``) and the batch's own."""
+    coords = ends.select("batch_id", F.inline(F.array(F.struct(F.col("sx").alias("x"), F.col("sy").alias("y")), F.struct(F.col("ex").alias("x"), F.col("ey").alias("y")))))
+    coords = coords.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
+    own = live(delivered).groupBy("batch_id", F.col("the_geom.x").alias("ox"), F.col("the_geom.y").alias("oy")).agg(F.min("node_id").alias("node_id"))
+    own_best = spatial.nearest_within(coords, own, r, ["x", "y"], "node_id", on=["batch_id"])
+    both = coords.join(best.select("x", "y", "node_id", "dist"), ["x", "y"]).unionByName(own_best)
+    nearest = both.groupBy("batch_id", "x", "y").agg(F.min(F.struct("dist", "node_id")).alias("_n"))
+    return nearest.select("batch_id", "x", "y", F.col("_n.node_id").alias("node_id"))
 
 
 def assign_arc_nodes(net_arc: DataFrame, net_node: DataFrame, r: float = R_ARC_NODE) -> DataFrame:
@@ -102,10 +121,10 @@ def network_arc_endpoint_check(net_arc: DataFrame, net_node: DataFrame, r: float
     return flagged.filter(F.col("start_missing") | F.col("end_missing"))
 
 
-def load_arcs(staged: DataFrame, gate: DataFrame, nodes: DataFrame, topocontrol: bool = False) -> DataFrame:
+def load_arcs(staged: DataFrame, gate: DataFrame, nodes: DataFrame, topocontrol: bool = False, delivered: DataFrame | None = None) -> DataFrame:
     """Loaded arcs of passing batches with ``node_1`` and ``node_2`` from the live nodes within 0.5."""
     rows = loaded_rows(ARC, staged, gate, topocontrol)
-    ends = end_nodes(rows, nodes, "arc_id")
+    ends = end_nodes(rows, nodes, "arc_id", delivered=delivered)
     return rows.join(ends, "arc_id", "left")
 
 
@@ -145,10 +164,15 @@ def unconnected_arc_count(loaded_arcs: DataFrame) -> DataFrame:
 NODE_TABLE_COLUMNS = ("node_id", "nodecat_id", "state", "state_type", "expl_id", "sector_id", "elevation", "the_geom", "lastupdate")
 
 
+def merge_features(table: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """Upsert by ``key``: rows of a network table that no loaded row replaces, plus the loaded rows, with the table's columns."""
+    kept = table.join(loaded.select(key), key, "left_anti").select(*table.columns)
+    return kept.unionByName(loaded.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema]))
+
+
 def merge_nodes(net_node: DataFrame, loaded: DataFrame) -> DataFrame:
     """Upsert: network nodes not replaced by a loaded node, plus the loaded nodes."""
-    kept = net_node.join(loaded.select("node_id"), "node_id", "left_anti").select(*NODE_TABLE_COLUMNS)
-    return kept.unionByName(loaded.select(*NODE_TABLE_COLUMNS))
+    return merge_features(net_node.select(*NODE_TABLE_COLUMNS), loaded, "node_id")
 
 
 def remaining_features(network: dict[str, DataFrame], expl_id: int) -> DataFrame:
@@ -189,7 +213,7 @@ def live_features(network: dict[str, DataFrame]) -> DataFrame:
 def link_parents(starts: DataFrame, exits: DataFrame, net_connec: DataFrame) -> DataFrame:
     """One parent per live connec that starts a link: the exit of its link with the lowest ``(batch_id, id)``.
 
-    Returns ``connec_id, exit_type, exit_id``.  Links need a start connec and
+    Returns ``connec_id, batch_id, exit_type, exit_id``.  Links need a start connec and
     an exit.
     """
     links = starts.filter(F.col("connec_id").isNotNull()).select("batch_id", "id", "connec_id").join(
@@ -197,10 +221,10 @@ def link_parents(starts: DataFrame, exits: DataFrame, net_connec: DataFrame) ->
     )
     links = links.join(live(net_connec).select("connec_id"), "connec_id", "left_semi")
     first = links.groupBy("connec_id").agg(F.min(F.struct("batch_id", "id", "exit_type", "exit_id")).alias("_l"))
-    return first.select("connec_id", F.col("_l.exit_type").alias("exit_type"), F.col("_l.exit_id").alias("exit_id"))
+    return first.select("connec_id", F.col("_l.batch_id").alias("batch_id"), F.col("_l.exit_type").alias("exit_type"), F.col("_l.exit_id").alias("exit_id"))
 
 
-def propagate_service_arc(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def propagate_service_arc(parents: DataFrame) -> DataFrame:
     """Resolve each connec's serving arc by following its chain of parent connecs.
 
     Pointer jumping: every round replaces a pointer to a connec by that
@@ -218,7 +242,7 @@ def propagate_service_arc(parents: DataFrame, max_rounds: int = 64) -> DataFrame
         F.lit(1).alias("hops"),
     ).checkpoint()
     resolved = state.filter(F.col("arc_id").isNotNull()).count()
-    for _ in range(max_rounds):
+    while True:
         pending = state.filter(F.col("via").isNotNull()).count()
         if pending == 0:
             break

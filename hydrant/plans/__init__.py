@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import import_module, resources
 
-MODULES = ("drawings", "feature_checks", "loads", "matching", "raw_fields", "outputs", "delivery", "gate")
+MODULES = ("drawings", "feature_checks", "loads", "matching", "raw_fields", "outputs", "delivery", "gate", "insights")
 
 
 def reference_sql() -> dict[str, str]:
@@ -18,9 +18,9 @@ def reference_sql() -> dict[str, str]:
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text()
-    from hydrant.plans import feature_checks_sql, loads_sql, more_sql, raw_fields_sql
+    from hydrant.plans import feature_checks_sql, insights_sql, loads_sql, more_sql, raw_fields_sql
 
-    for module in (feature_checks_sql, loads_sql, raw_fields_sql, more_sql):
+    for module in (feature_checks_sql, loads_sql, raw_fields_sql, more_sql, insights_sql):
         out.update(module.REFERENCE_SQL)
     return dict(sorted(out.items()))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrant.operators import checks, verdicts
-from hydrant.operators.features import BY_NAME
+from hydrant.operators.features import BY_NAME, select_batch
 from hydrant.plans.context import Tables
 from hydrant.session import checkpoint_root, stored
 
@@ -151,20 +151,30 @@ def export_flagged_geojson(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.flagged_geojson(verdicts.flagged_features(t.staged, _verdicts(t)))
 
 
-def check_batches(spark: SparkSession, folder: str, out_dir: str, types: tuple[str, ...] | None = None) -> dict[str, str]:
+def check_batches(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    types: tuple[str, ...] | None = None,
+    batch_id: str | None = None,
+    radii: checks.Radii = checks.Radii(),
+) -> dict[str, str]:
     """The feature check job: validate, then write findings, verdicts, report and GeoJSON per batch.
 
     Every output is partitioned by feature type and ``batch_id`` and written
     with per-batch replacement, so rerunning a batch replaces its earlier
     results and leaves other batches and types alone.  Findings are checkpointed once and reused by every
-    output instead of being recomputed.
+    output instead of being recomputed.  ``batch_id`` checks one delivery alone;
+    ``radii`` are the project's search distances.
     """
     from hydrant.sources import sinks
 
     checkpoint_root(spark)
     t = Tables(spark, folder)
     staged = t.staged if types is None else {k: v for k, v in t.staged.items() if k in types}
-    found = checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"]).checkpoint()
+    if batch_id is not None:
+        staged = {k: select_batch(v, batch_id) for k, v in staged.items()}
+    found = checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"], radii=radii).checkpoint()
     keys = verdicts.staged_keys(staged)
     verdict = verdicts.row_verdicts(keys, found).checkpoint()
     batches = verdicts.staged_batches(staged)

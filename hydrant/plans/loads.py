@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrant.operators import checks, load, verdicts
-from hydrant.operators.features import BY_NAME
+from hydrant.operators.features import BY_NAME, select_batch
 from hydrant.plans.context import Tables
 from hydrant.session import checkpoint_root, stored
 
@@ -19,9 +19,9 @@ from hydrant.session import checkpoint_root, stored
 DEFAULT_EXPL_ID = 3
 
 
-def _gate(t: Tables, ft: str) -> DataFrame:
-    staged = {ft: t.staged[ft]}
-    found = checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"])
+def _gate(t: Tables, ft: str, batch_id: str | None = None, radii: checks.Radii = checks.Radii()) -> DataFrame:
+    staged = {ft: t.staged[ft] if batch_id is None else select_batch(t.staged[ft], batch_id)}
+    found = checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"], radii=radii)
     return verdicts.quality_gate(verdicts.row_verdicts(verdicts.staged_keys(staged), found))
 
 
@@ -37,6 +37,12 @@ def import_arc_batch(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_arcs(t["stage_arc"], stored(_gate(t, "ARC"), "gate"), t["net_node"])
 
 
+def import_connec_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged connecs of batches that pass the gate (topology control off), without a service arc until links give one."""
+    t = Tables(spark, folder)
+    return load.load_connecs(t["stage_connec"], _gate(t, "CONNEC"))
+
+
 def import_link_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Staged links of batches whose every link starts at a live connec and reaches an arc or connec."""
     t = Tables(spark, folder)
@@ -89,21 +95,29 @@ def propagate_service_arc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_batches(
-    spark: SparkSession, folder: str, out_dir: str, feature_type: str, topocontrol: bool = False, project_type: str = "WS"
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    feature_type: str,
+    topocontrol: bool = False,
+    project_type: str = "WS",
+    batch_id: str | None = None,
+    radii: checks.Radii = checks.Radii(),
 ) -> dict[str, str]:
     """The load job for one feature type: gate, load passing batches, write rows and report per batch.
 
     A failed batch loads nothing; its earlier loaded rows are cleared.  The
     report gives, per batch, the gate counts, the decision and the rows
     inserted; for arcs loaded without topology control it also counts arcs
-    lacking an end node, a critical line when any exist.
+    lacking an end node (``n_unconnected``), at level 3, critical, when any exist
+    (``unconnected_level``).  ``batch_id`` loads one delivery alone.
     """
     from hydrant.sources import sinks
 
     load.require_supply_project(project_type)
     checkpoint_root(spark)
     t = Tables(spark, folder)
-    gate = _gate(t, feature_type).checkpoint()
+    gate = _gate(t, feature_type, batch_id, radii).checkpoint()
     staged = t.staged[feature_type]
     if feature_type == "NODE":
         rows = load.load_nodes(staged, gate, topocontrol)
@@ -124,6 +138,39 @@ def import_batches(
     inserted = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_inserted"))
     report = gate.join(inserted, "batch_id", "left").withColumn("n_inserted", F.coalesce("n_inserted", F.lit(0)))
     if feature_type == "ARC" and not topocontrol:
-        report = report.join(load.unconnected_arc_count(written).select("batch_id", "n_unconnected"), "batch_id", "left")
+        report = report.join(load.unconnected_arc_count(written).select("batch_id", "n_unconnected", F.col("level").alias("unconnected_level")), "batch_id", "left")
     sinks.replace_batches(report, paths["report"], scope)
     return paths
+
+
+def write_network(spark: SparkSession, folder: str, network_dir: str, loaded_dir: str | None = None, delete_expl_id: int | None = None) -> dict[str, str]:
+    """Write the network tables anew, without one exploitation and with the rows that ``import_batches`` has loaded.
+
+    The tables of ``folder`` are read and stay as they are; ``network_dir`` gets
+    the new ones under the same names, so a stopped run is simply repeated.
+    Loaded rows replace those with the same id, so merging them twice changes
+    nothing.  Feature types that were not loaded keep their rows.
+    """
+    from pyspark.errors import AnalysisException
+
+    from hydrant.sources import sinks
+    from hydrant.sources.tables import table_path
+
+    t = Tables(spark, folder)
+    paths = {}
+    for ft in ("NODE", "ARC", "CONNEC"):
+        kind = BY_NAME[ft]
+        table = t[kind.network_table]
+        if delete_expl_id is not None:
+            table = load.delete_exploitation(table, delete_expl_id)
+        if loaded_dir is not None:
+            try:
+                rows = sinks.read_batches(spark, f"{loaded_dir}/{kind.table}")
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+            else:
+                table = load.merge_features(table, rows, kind.network_id)
+        paths[kind.network_table] = table_path(network_dir, kind.network_table)
+        table.write.mode("overwrite").parquet(paths[kind.network_table])
+    return paths
