@@ -44,7 +44,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def with_text_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct ``rules`` of counts: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, and ``lines``: hash and words of each line.
+    """``docs`` with a struct ``rules`` of counts: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, and ``lines``: hash and number of words of each line, blank ones too.
 
     Words are runs of anything but ASCII white space.  A line counts as
     repeated when it has a word and equals an earlier one.  Hashed lines are in
@@ -52,7 +52,6 @@ def with_text_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     words = F.filter(F.split(text, BLANK), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     of_words = let(
         words,
         lambda w: F.struct(
@@ -62,10 +61,11 @@ def with_text_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
         ),
     )
     plain = lambda line: F.filter(F.split(F.lower(line), BLANK), lambda w: w != "")
+    n_repeated = lambda found: F.size(found) - F.size(F.array_distinct(found))
     of_lines = let(
-        lines,
+        F.split(text, "\n"),
         lambda found: F.struct(
-            (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
+            let(F.filter(found, lambda line: line.rlike(r"[^\x20\x09-\x0D]")), n_repeated).cast("long").alias("n_dup_lines"),
             F.transform(found, lambda line: let(plain(line), lambda w: F.struct(F.xxhash64(F.array_join(w, " ")).alias("line"), F.size(w).alias("words")))).alias("lines"),
         ),
     )
@@ -73,17 +73,28 @@ def with_text_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumns({"of_words": of_words, "of_lines": of_lines, "n_symbols": symbols})
 
 
+def without_lines(text: Column, removed: Column) -> Column:
+    """``text`` without the lines at the positions ``removed``, in ascending order from 0; a null list removes none."""
+
+    def rest(lines: Column) -> Column:
+        between = lambda ends: F.transform(F.sequence(F.lit(0), F.size(ends) - 2), lambda i: F.slice(lines, F.get(ends, i) + 2, F.get(ends, i + 1) - F.get(ends, i) - 1))
+        return F.array_join(F.flatten(let(F.concat(F.array(F.lit(-1)), removed, F.array(F.size(lines))), between)), "\n")
+
+    return F.when(removed.isNull(), text).otherwise(let(F.split(text, "\n"), rest))
+
+
 def judge_documents(
     docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_removed: float = MAX_REMOVED, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
-    """Per document the counts of the text rules, ``n_removed_words``, ``base_failed`` and ``kept``.
+    """Per document the counts of the text rules, ``n_removed_words``, ``base_failed``, ``kept`` and ``text`` without the removed lines.
 
     A document fails by itself with under 50 words or with more than half of
     them in repeated runs of three.  Otherwise it is rejected when more than
     ``max_removed`` of its words are in lines that over ``max_documents``
     different texts of its host have.  Copies of a text count once, so a text
     does not turn into boilerplate by being copied.  Documents without a host
-    share one; repeated rows are judged alike.
+    share one; repeated rows are judged alike.  The counts of the text rules are
+    those of the whole text.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).cast("string").alias("text"))
     ruled = with_text_rules(source).select(
@@ -91,17 +102,23 @@ def judge_documents(
     )
     rows = stored(ruled, "line-rules")
 
-    seen = rows.select("host", "content", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
+    lines_with_words = F.filter("lines", lambda l: l["words"] > 0)
+    seen = rows.select("host", "content", F.explode(F.array_distinct(lines_with_words["line"])).alias("line")).distinct()
     common = seen.groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count")
-    placed = rows.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
-    removed = placed.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_removed_words"))
+    placed = rows.select("row", "host", F.posexplode("lines").alias("at", "l")).where("l.words > 0").select("row", "host", "at", "l.line", "l.words")
+    removed = placed.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_removed_words"), F.array_sort(F.collect_list("at")).alias("removed"))
 
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    judged = rows.drop("lines", "host", "content").join(removed, "row", "left").withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
+    judged = rows.drop("lines").join(removed, "row", "left").withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
     judged = judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("n_removed_words") <= max_removed * F.col("n_words")))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_removed_words")
+
+    # The texts are read again, so that they are neither stored nor carried through the steps above.
+    judged = judged.dropDuplicates(["doc_id", "host", "content"]).withColumnsRenamed({"doc_id": "of_id", "host": "of_host", "content": "of_content"})
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("host") == F.col("of_host")) & (F.xxhash64("text") == F.col("of_content"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_removed_words"]
+    return source.join(judged, same).select("doc_id", *counts, without_lines(F.col("text"), F.col("removed")).alias("text"))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality rules over the documents table, its sources being the hosts."""
+    """The quality rules over the documents table, its sources being the hosts, and the texts without the lines that many documents of a source share."""
     return judge_documents(read_table(spark, folder, "documents"))
