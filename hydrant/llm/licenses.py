@@ -64,8 +64,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame, contained: float = CONT
     known = templates.select("license", _words(F.col("wording")).alias("words")).where(F.size("words") >= SHINGLE)
     known = known.select("license", F.array_distinct(word_runs(F.col("words"), SHINGLE)).alias("wanted"), _window(F.col("words")).alias("window"))
 
-    # A match lacks at most a fifth of a template's shingles, so it has one of any larger part of them.
-    part = F.slice("wanted", F.lit(1), F.floor((1 - contained) * F.size("wanted")).cast("int") + 1)
+    # A match has at least so many of a template's shingles, so it has one of any part that is larger than the rest.
+    # The small number keeps a product such as 0.8 * 15 from being rounded up past a whole one.
+    held = F.ceil(contained * F.size("wanted") - 1e-9).cast("int")
+    part = F.slice("wanted", F.lit(1), F.size("wanted") - held + 1)
     marks = {r.window: r.marks for r in known.groupBy("window").agg(F.array_distinct(F.flatten(F.collect_list(part))).alias("marks")).collect()}
 
     def windows(runs: Column) -> Column:
