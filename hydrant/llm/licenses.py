@@ -1,22 +1,25 @@
 """Licence notices in texts, found by MinHash bands over overlapping windows and verified exactly.
 
 A template is looked for in windows of two to four times its length, half
-overlapping, so one of them holds any whole occurrence.  A window with 80% of
-a template's shingles has a Jaccard similarity of at least 0.2 to it, and 32
-bands of one MinHash value each collide with a chance of over 99.9%.
+overlapping, so one of them holds any whole occurrence.  The window size gives
+the least Jaccard similarity that a match has to its template, and there are as
+many bands of one MinHash value each as it takes to miss at most one match in
+10,000.
 Everything is built-in column functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrant.llm.columns import let, word_runs
 from hydrant.sources.tables import read_table
 
-#: Words in a shingle, bands, and the share of a template's shingles that a match has at least.
-SHINGLE, BANDS, CONTAINED = 3, 32, 0.8
+#: Words in a shingle, the chance that the bands miss a match, and the share of a template's shingles that a match has at least.
+SHINGLE, MISSED, CONTAINED = 3, 1e-4, 0.8
 
 #: Notices as they are commonly written: name and wording.
 TEMPLATES = [
@@ -41,9 +44,9 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), "[^a-z0-9]+"), lambda w: w != "")
 
 
-def _bands(shingles: Column) -> Column:
+def _bands(shingles: Column, bands: int) -> Column:
     """The least hash of the shingles in each band, with the band's number hashed in."""
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.xxhash64(band, F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band)))))
+    return F.transform(F.sequence(F.lit(1), F.lit(bands)), lambda band: F.xxhash64(band, F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band)))))
 
 
 def _window(words: Column) -> Column:
@@ -68,7 +71,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame, contained: float = CONT
     # The small number keeps a product such as 0.8 * 15 from being rounded up past a whole one.
     held = F.ceil(contained * F.size("wanted") - 1e-9).cast("int")
     part = F.slice("wanted", F.lit(1), F.size("wanted") - held + 1)
-    marks = {r.window: r.marks for r in known.groupBy("window").agg(F.array_distinct(F.flatten(F.collect_list(part))).alias("marks")).collect()}
+    alike = F.greatest(held, F.lit(1)) / (F.col("window") + F.size("wanted") - held)
+    sizes = known.groupBy("window").agg(F.array_distinct(F.flatten(F.collect_list(part))).alias("marks"), F.min(alike).alias("alike")).collect()
+    marks = {r.window: r.marks for r in sizes}
+    bands = max((math.ceil(math.log(MISSED) / math.log1p(-r.alike)) for r in sizes), default=1)
 
     def windows(runs: Column) -> Column:
         def of_size(size: int) -> Column:
@@ -79,8 +85,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, contained: float = CONT
         return F.concat(*map(of_size, sorted(marks))) if marks else F.array().cast("array<struct<window:int,at:int,runs:array<bigint>>>")
 
     source = docs.select(F.col(id_col).alias("doc_id"), F.explode(let(word_runs(_words(F.col(text_col)), SHINGLE), windows)).alias("w"))
-    banded = source.select("doc_id", "w.*", F.explode(let(F.col("w.runs"), _bands)).alias("band"))
-    wanted = known.select("license", "wanted", "window", F.explode(_bands(F.col("wanted"))).alias("band"))
+    banded = source.select("doc_id", "w.*", F.explode(let(F.col("w.runs"), lambda runs: _bands(runs, bands))).alias("band"))
+    wanted = known.select("license", "wanted", "window", F.explode(_bands(F.col("wanted"), bands)).alias("band"))
     met = banded.join(F.broadcast(wanted), ["window", "band"])
     share = F.size(F.array_intersect("wanted", "runs")) / F.size("wanted")
     found = met.select("doc_id", "license", "at", share.alias("share")).where(F.col("share") >= contained)
