@@ -91,10 +91,11 @@ def judge_documents(
     A document fails by itself with under 50 words or with more than half of
     them in repeated runs of three.  Otherwise it is rejected when more than
     ``max_removed`` of its words are in lines that over ``max_documents``
-    different texts of its host have.  Copies of a text count once, so a text
-    does not turn into boilerplate by being copied.  Documents without a host
-    share one; repeated rows are judged alike.  The counts of the text rules are
-    those of the whole text.
+    different documents of its host have.  Documents differ by their id, not by
+    their text, so a page that a host serves in many copies is boilerplate; each
+    row without an id is a document.  Documents without a host share one;
+    repeated rows are judged alike.  The counts of the text rules are those of
+    the whole text.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).cast("string").alias("text"))
     ruled = with_text_rules(source).select(
@@ -102,18 +103,21 @@ def judge_documents(
     )
     rows = stored(ruled, "line-rules")
 
+    # The host is hashed into its lines, which keeps it out of the shuffles.
+    of_host = lambda line: F.xxhash64("host", line).alias("line")
     lines_with_words = F.filter("lines", lambda l: l["words"] > 0)
-    seen = rows.select("host", "content", F.explode(F.array_distinct(lines_with_words["line"])).alias("line")).distinct()
-    common = seen.groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count")
-    placed = rows.select("row", "host", F.posexplode("lines").alias("at", "l")).where("l.words > 0").select("row", "host", "at", "l.line", "l.words")
-    removed = placed.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_removed_words"), F.array_sort(F.collect_list("at")).alias("removed"))
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("row")).alias("unnamed")
+    seen = rows.select("host", "doc_id", unnamed, F.explode(F.array_distinct(lines_with_words["line"])).alias("line"))
+    common = seen.select("doc_id", "unnamed", of_host("line")).distinct().groupBy("line").count().where(F.col("count") > max_documents).drop("count")
+    placed = rows.select("row", "host", F.posexplode("lines").alias("at", "l")).where("l.words > 0").select("row", "at", of_host("l.line"), "l.words")
+    removed = placed.join(common, "line").groupBy("row").agg(F.sum("words").alias("n_removed_words"), F.array_sort(F.collect_list("at")).alias("removed"))
 
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     judged = rows.drop("lines").join(removed, "row", "left").withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
     judged = judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("n_removed_words") <= max_removed * F.col("n_words")))
 
     # The texts are read again, so that they are neither stored nor carried through the steps above.
-    judged = judged.dropDuplicates(["doc_id", "host", "content"]).withColumnsRenamed({"doc_id": "of_id", "host": "of_host", "content": "of_content"})
+    judged = judged.drop("row").dropDuplicates(["doc_id", "host", "content"]).withColumnsRenamed({"doc_id": "of_id", "host": "of_host", "content": "of_content"})
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("host") == F.col("of_host")) & (F.xxhash64("text") == F.col("of_content"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_removed_words"]
     return source.join(judged, same).select("doc_id", *counts, without_lines(F.col("text"), F.col("removed")).alias("text"))
