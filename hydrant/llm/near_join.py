@@ -1,8 +1,7 @@
-"""Near-duplicate texts: a Jaccard join on word shingles with a MinHash LSH forest.
+"""Near-duplicate texts: a Jaccard join on word shingles with MinHash bands.
 
-The forest has many tries.  In each a text is a string of MinHash values, and
-texts that share a prefix are candidates.  Prefixes are shortened from the
-full depth until a pair at the threshold shares one in some trie with the
+Texts that share a band of MinHash values are candidates.  Bands have the
+greatest length at which a pair at the threshold still shares one with the
 wanted recall.  Candidates are then verified exactly on their shingles, in
 groups cut to a size that a task can hold.
 """
@@ -151,7 +150,7 @@ def text_digest(text: Column) -> Column:
 def near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, size: int = WORDS_IN_SHINGLE, tries: int = TRIES, recall: float = RECALL, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Per document its group of similar texts: ``doc_id, group_id, n_links, group_size, digest``.
+    """Per document its group of similar texts: ``doc_id, group_id, n_links, group_size, digest, kept``.
 
     Two texts are linked when the sets of their shingles (runs of ``size``
     words in lower case, without punctuation) have a Jaccard similarity of at
@@ -159,7 +158,8 @@ def near_duplicates(
     Groups are what links connect; ``group_id`` is their smallest document id.
     Copies of a text share its links and group.  A text with fewer words is a
     single shingle; null, empty and wordless texts only equal their copies.
-    Null ids are never a group's id unless all are null.
+    Null ids are never a group's id unless all are null.  ``kept`` marks one row
+    of each group, of those with the smallest id.
     """
     length = prefix_length(threshold, tries, DEPTH, recall)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -167,7 +167,7 @@ def near_duplicates(
     rows = stored(source.mapInArrow(partial(_signatures, size=size, tries=tries, length=length), f"{_ROWS}, prefixes array<long>"), "forest")
 
     # Copies count once from here on; the first row of a text stands for it.
-    texts = stored(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "texts")
+    texts = stored(rows.groupBy("digest").agg(F.min("row").alias("node"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"), F.count("*").alias("copies")), "texts")
     ones = rows.join(texts.select(F.col("node").alias("row")), "row", "left_semi").select(F.col("row").alias("node"), F.explode("prefixes").alias("prefix"))
     met = ones.groupBy("prefix").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
     candidates = components(ones.join(met, "prefix").select(F.col("node").alias("a"), "b"))
@@ -190,9 +190,10 @@ def near_duplicates(
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("n_links"))
     placed = texts.join(groups, "node", "left").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    of_group = placed.groupBy("root").agg(F.min("first_id").alias("group_id"), F.sum("copies").alias("group_size"))
-    placed = placed.join(of_group, "root").select("digest", "group_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "group_size")
-    return rows.select("doc_id", "digest").join(placed, "digest").select("doc_id", "group_id", "n_links", "group_size", "digest")
+    of_group = placed.groupBy("root").agg(F.min("first").alias("least"), F.sum("copies").alias("group_size"))
+    placed = placed.join(of_group, "root").select("digest", "least", F.coalesce("n_links", F.lit(0)).alias("n_links"), "group_size")
+    kept = F.col("row") == F.col("least.row")
+    return rows.select("doc_id", "digest", "row").join(placed, "digest").select("doc_id", F.col("least.doc_id").alias("group_id"), "n_links", "group_size", "digest", kept.alias("kept"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
