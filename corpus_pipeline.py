@@ -48,7 +48,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
-    kept = near_join.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("group_id")))
+    kept = near_join.near_duplicates(docs).where("kept")
     return _only(docs, kept, near_join.text_digest(F.col("text")))
 
 
