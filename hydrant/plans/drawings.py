@@ -125,19 +125,23 @@ def import_cad_drawing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_drawings(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """The drawing check job: node proposals, report and proposal GeoJSON, written per batch.
+    """The drawing check job over the drawing table, written per batch (see ``write_check``)."""
+    t = Tables(spark, folder)
+    return write_check(t["cad_entity"], t["net_node"], t["asset_catalog"], out_dir)
+
+
+def write_check(entities: DataFrame, net_node: DataFrame, asset_catalog: DataFrame, out_dir: str) -> dict[str, str]:
+    """Check drawing entities and write node proposals, report and proposal GeoJSON per batch.
 
     Catalogs are only read.  Each output replaces the partitions of the
-    batches in the drawing table, so a rerun replaces earlier outputs.
+    batches among ``entities``, so a rerun replaces earlier outputs.
     """
     from hydrant.functions.geometry import geojson_geometry
     from hydrant.sources import sinks
 
-    t = Tables(spark, folder)
-    entities = t["cad_entity"]
     scope = entities.select("batch_id").distinct()
-    proposals = cad.node_proposals(entities, t["net_node"]).checkpoint()
-    report = cad.check_report(entities, t["net_node"], t["asset_catalog"])
+    proposals = cad.node_proposals(entities, net_node).checkpoint()
+    report = cad.check_report(entities, net_node, asset_catalog)
     props = F.to_json(F.struct("batch_id", "tag", "entity_id", "line_end", "node_id"), {"ignoreNullFields": "false"})
     geometry = geojson_geometry(F.array(F.struct("x", "y")), F.lit(True))
     geojson = proposals.select(

@@ -6,9 +6,10 @@ file's bytes to a task, which opens them as an in-memory database
 cannot be opened become problem rows instead of failing the job.
 
 Feature layers are the ``gpkg_contents`` rows with ``data_type = 'features'``
-in registration order; the first is the layer taken by default.  Geometry
-blobs (GeoPackage binary with WKB) are turned into WKT text for points and
-line strings, so raw values are always text.
+in registration order; the first is the layer taken by default.
+
+``read_fields`` gives every value as text, geometry as WKT.  ``read_features``
+gives one row per feature, with its shape and vertices beside its other fields.
 """
 
 from __future__ import annotations
@@ -18,16 +19,20 @@ import struct
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hydrant.sources.paths import relative_path
+from hydrant.sources.paths import relative_column, relative_path
 
 LAYER_SCHEMA = "path string, layer string, n_features bigint, is_default boolean, problem string"
+FEATURE_SCHEMA = "path string, layer string, fid bigint, fields map<string,string>, shape string, vertices array<struct<x:double,y:double>>, problem string"
 FIELD_SCHEMA = "path string, layer string, fid bigint, field string, value string, problem string"
 
 
 def _open(content: bytes) -> sqlite3.Connection:
     con = sqlite3.connect(":memory:")
+    con.text_factory = lambda text: text.decode("utf-8", "replace")
     con.deserialize(bytes(content))
     return con
 
@@ -41,42 +46,51 @@ def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _wkb_to_wkt(buf: bytes, offset: int = 0) -> str | None:
-    """WKT of a WKB point or line string (2D, or with z/m dropped)."""
-    order = "<" if buf[offset] == 1 else ">"
-    (gtype,) = struct.unpack_from(order + "I", buf, offset + 1)
-    if gtype & 0xE0000000:
-        dims = 2 + bool(gtype & 0x80000000) + bool(gtype & 0x40000000)
-        base = gtype & 0xFF
-    else:
-        base = gtype % 1000
-        dims = {0: 2, 1: 3, 2: 3, 3: 4}.get(gtype // 1000, 2)
-    pos = offset + 5
-    if base == 1:
-        coords = struct.unpack_from(order + "d" * dims, buf, pos)
-        return f"POINT ({coords[0]!r} {coords[1]!r})"
-    if base == 2:
-        (n,) = struct.unpack_from(order + "I", buf, pos)
-        pos += 4
-        pts = []
-        for _ in range(n):
-            c = struct.unpack_from(order + "d" * dims, buf, pos)
-            pos += 8 * dims
-            pts.append(f"{c[0]!r} {c[1]!r}")
-        return "LINESTRING (" + ", ".join(pts) + ")"
-    return None
+#: Names of shapes by their number in well-known binary.
+_SHAPES = {1: "point", 2: "line", 3: "polygon", 4: "multipoint", 5: "multiline", 6: "multipolygon", 7: "collection"}
 
 
-def geometry_text(blob: bytes) -> str | None:
-    """WKT of a GeoPackage geometry blob (header ``GP``, then WKB)."""
-    if len(blob) < 8 or blob[:2] != b"GP":
-        return _wkb_to_wkt(blob)
+def _wkb_shape(buf: bytes, offset: int = 0) -> tuple[str, list[tuple[float, float]] | None, int]:
+    """Shape name, x and y of the vertices, and where the shape ends; z and m are dropped.
+
+    A multi-part shape with one part is that part.  Shapes without a plain list of vertices have none here.
+    """
+    order = "<" if buf[offset] == 1 else ">"
+    (code,) = struct.unpack_from(order + "I", buf, offset + 1)
+    base, thousands = code % 1000 & 0xFF, (code & 0xFFFF) // 1000
+    dims = 2 + (bool(code & 0x80000000) + bool(code & 0x40000000) or {1: 1, 2: 1, 3: 2}.get(thousands, 0))
+    name, pos = _SHAPES.get(base, f"shape {base}"), offset + 5
+    if base in (1, 2):
+        n = 1
+        if base == 2:
+            (n,) = struct.unpack_from(order + "I", buf, pos)
+            pos += 4
+        flat = struct.unpack_from(order + "d" * dims * n, buf, pos)
+        return name, list(zip(flat[::dims], flat[1::dims])), pos + 8 * dims * n
+    if base in (4, 5) and struct.unpack_from(order + "I", buf, pos) == (1,):
+        return _wkb_shape(buf, pos + 4)
+    return name, None, len(buf)
+
+
+def geometry_shape(blob: bytes) -> tuple[str | None, list[tuple[float, float]] | None]:
+    """Shape and vertices of a GeoPackage geometry blob (header ``GP``, then WKB); an empty one has neither."""
+    if blob[:2] != b"GP":
+        return _wkb_shape(blob)[:2]
     flags = blob[3]
-    envelope = (flags >> 1) & 0x07
-    size = {0: 0, 1: 32, 2: 48, 3: 48, 4: 64}.get(envelope, 0)
     if flags & 0x10:
+        return None, None
+    return _wkb_shape(blob, 8 + {0: 0, 1: 32, 2: 48, 3: 48, 4: 64}.get((flags >> 1) & 0x07, 0))[:2]
+
+
+def geometry_text(blob: bytes) -> str | None:
+    """WKT of a geometry blob that is a point or a line."""
+    shape, vertices = geometry_shape(blob)
+    if shape is None:
         return "POINT EMPTY"
-    return _wkb_to_wkt(blob, 8 + size)
+    if vertices is None:
+        return None
+    text = ", ".join(f"{x!r} {y!r}" for x, y in vertices)
+    return f"POINT ({text})" if shape == "point" else f"LINESTRING ({text})"
 
 
 def _text(v) -> str | None:
@@ -134,6 +148,83 @@ def _fields(root: str):
     return run
 
 
+def _moment(value: str) -> str:
+    """A GeoPackage date and time as text with a space between both and no zone, which is always UTC."""
+    return value.replace("T", " ", 1).removesuffix("Z")
+
+
+def _layer_features(con: sqlite3.Connection, layer: str) -> Iterator[tuple]:
+    """``fid, fields, shape, vertices, problem`` of every feature; damaged geometry is a problem, and the rest is kept."""
+    declared = {name: kind.upper() for _, name, kind, *_ in con.execute(f"PRAGMA table_info({_quote(layer)})")}
+    cursor = con.execute(f"SELECT * FROM {_quote(layer)}")
+    names = [d[0] for d in cursor.description]
+    for n, row in enumerate(cursor, 1):
+        fid, fields, shape, vertices, problem = n, [], None, None, None
+        for name, value in zip(names, row):
+            if name == "fid":
+                fid = value
+            elif isinstance(value, bytes) and value[:2] != b"GP":
+                fields.append((name, value.hex()))
+            elif isinstance(value, bytes):
+                try:
+                    shape, vertices = geometry_shape(value)
+                except (struct.error, IndexError) as damaged:
+                    shape, problem = "damaged", f"damaged geometry: {damaged}"
+            elif value is not None:
+                fields.append((name, _moment(value) if declared[name] in ("DATETIME", "DATE") and isinstance(value, str) else _text(value)))
+        yield fid, fields, shape, vertices and [{"x": x, "y": y} for x, y in vertices], problem
+
+
+#: Features that are handed over at once.
+_BATCH = 5000
+
+
+def _features(root: str):
+    names = ["path", "layer", "fid", "fields", "shape", "vertices", "problem"]
+    vertex = pa.struct([("x", pa.float64()), ("y", pa.float64())])
+    types = [pa.string(), pa.string(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.string(), pa.list_(vertex), pa.string()]
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in batches:
+            for uri, content in zip(files.column("path"), files.column("content")):
+                path, rows = relative_path(uri.as_py(), root), []
+                try:
+                    con = _open(content.as_buffer())
+                    for layer in feature_layers(con):
+                        for feature in _layer_features(con, layer):
+                            rows.append((path, layer, *feature))
+                            if len(rows) == _BATCH:
+                                yield batch(rows)
+                                rows = []
+                    con.close()
+                except sqlite3.Error as exc:
+                    rows.append((path, None, None, None, None, None, f"unreadable: {exc}"))
+                if rows:
+                    yield batch(rows)
+
+    return run
+
+
+#: Larger files do not fit one row; they are reported instead of read.
+MAX_BYTES = (1 << 31) - 1
+
+
+def read_features(spark: SparkSession, root: str, pattern: str = "*.gpkg") -> DataFrame:
+    """Every feature of every layer below ``root``, and a row with a ``problem`` for each file or geometry that cannot be read.
+
+    ``fields`` maps field names to values as text, without nulls.  ``shape`` is
+    ``point`` or ``line`` where there are ``vertices``, and names any other shape.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(root)
+    found = files.where(F.col("length") <= MAX_BYTES).select("path", "content").mapInArrow(_features(root), FEATURE_SCHEMA)
+    # Without the content column only names and sizes are read.
+    large = files.where(F.col("length") > MAX_BYTES).select(relative_column(F.col("path"), root).alias("path"), F.lit("unreadable: above 2 GB").alias("problem"))
+    return found.unionByName(large, allowMissingColumns=True)
+
+
 def _files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     return (
         spark.read.format("binaryFile")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def _strip_scheme(p: str) -> str:
     for prefix in ("file://", "file:"):
@@ -16,3 +19,8 @@ def relative_path(uri: str, root: str) -> str:
     if u.startswith(r + "/"):
         return u[len(r) + 1 :]
     return u
+
+
+def relative_column(uri: Column, root: str) -> Column:
+    """A column of URIs relative to ``root``, like ``relative_path``."""
+    return F.substring_index(uri, _strip_scheme(root).rstrip("/") + "/", -1)
