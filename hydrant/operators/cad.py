@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from hydrant.functions.geometry import first_vertex, last_vertex, line_xy, polygon_xy, xy
 from hydrant.operators import spatial
+from hydrant.session import stored
 
 # Radii in map units: a drawing point overlaps a node, and a line end meets a
 # drawing point, within R_OVERLAP; a loose line end reaches an existing node
@@ -326,16 +327,21 @@ def ensure_junction_catalog(asset_catalog: DataFrame) -> DataFrame:
     return fixed.unionByName(missing)
 
 
-def extend_catalogs(entities: DataFrame, asset_catalog: DataFrame) -> DataFrame:
-    """The catalog plus an entry for every unknown drawing layer (node or arc); idempotent."""
-    unknown = unknown_layers(entities, asset_catalog).select("kind", "layer").distinct()
-    added = unknown.select(
+def catalog_additions(entities: DataFrame, asset_catalog: DataFrame) -> DataFrame:
+    """Per drawing batch an entry for each of its layers that the catalog lacks (node or arc)."""
+    return unknown_layers(entities, asset_catalog).select(
+        "batch_id",
         F.col("layer").alias("id"),
         F.when(F.col("kind") == "point", "NODE").otherwise("ARC").alias("feature_type"),
         F.when(F.col("kind") == "point", NEW_NODE_TYPE).otherwise(NEW_ARC_TYPE).alias("type_id"),
         F.lit(True).alias("active"),
         F.lit(None).cast("string").alias("descript"),
     )
+
+
+def extend_catalogs(entities: DataFrame, asset_catalog: DataFrame) -> DataFrame:
+    """The catalog plus an entry for every unknown drawing layer (node or arc); idempotent."""
+    added = catalog_additions(entities, asset_catalog).select(*CATALOG_COLUMNS).distinct()
     return asset_catalog.select(*CATALOG_COLUMNS).unionByName(added)
 
 
@@ -479,12 +485,16 @@ def loaded_features(entities: DataFrame, net_node: DataFrame, state_types: DataF
     return nodes.unionByName(junctions).unionByName(arcs)
 
 
-def load_report(entities: DataFrame, net_node: DataFrame, state_types: DataFrame, plan_psector: DataFrame, params: LoadParams, user: str) -> DataFrame:
+def load_report(
+    entities: DataFrame, net_node: DataFrame, state_types: DataFrame, plan_psector: DataFrame, params: LoadParams, user: str | None, loaded: DataFrame | None = None
+) -> DataFrame:
     """Per drawing batch and kind of feature: how many a load inserts, none included, and the parameters it uses.
 
     ``psector`` is the user's default plan sector, for planned loads (state 2) only.
+    ``loaded`` has the ``batch_id`` and ``kind`` of every loaded feature, if the load has been done.
     """
-    counts = loaded_features(entities, net_node, state_types, params).groupBy("batch_id", "kind").agg(F.count("*").alias("n_inserted"))
+    loaded = loaded_features(entities, net_node, state_types, params) if loaded is None else loaded
+    counts = loaded.groupBy("batch_id", "kind").agg(F.count("*").alias("n_inserted"))
     types = (("node", NEW_NODE_TYPE), ("junction", JUNCTION_TYPE_ID), ("arc", NEW_ARC_TYPE))
     kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(type_id).alias("type_id")) for kind, type_id in types])
     rows = entities.select("batch_id").distinct().select("batch_id", F.inline(kinds)).join(counts, ["batch_id", "kind"], "left")
@@ -503,3 +513,62 @@ def load_report(entities: DataFrame, net_node: DataFrame, state_types: DataFrame
         F.lit(False).alias("topocontrol"),
         F.when(F.col("state") == 2, own_sector).alias("psector"),
     )
+
+
+# --- drawings one after another ---------------------------------------------
+
+
+def _first_places(nodes: DataFrame, junctions: DataFrame) -> DataFrame:
+    """For each position and kind of new node the first drawing that shows it: ``kind, x, y, path, r``.
+
+    Later drawings that show exactly the same position never load it: whatever
+    keeps it out of the first one keeps it out of them as well.
+    """
+    at = nodes.select("batch_id", F.lit("node").alias("kind"), F.col("the_geom.x").alias("x"), F.col("the_geom.y").alias("y"))
+    both = at.unionByName(junctions.select("batch_id", F.lit("junction").alias("kind"), "x", "y"))
+    reach = F.when(F.col("kind") == "node", R_OVERLAP).otherwise(R_END_NODE)
+    return both.groupBy("kind", "x", "y").agg(F.min("batch_id").alias("path")).withColumn("r", reach)
+
+
+def places_in_order(places: DataFrame) -> DataFrame:
+    """Of the places from ``_first_places`` those that load when each drawing finds the nodes of all earlier ones.
+
+    A place is blocked by a loaded one of an earlier drawing within its own reach ``r``.  In every
+    round those are decided whose earlier neighbours all are, for all drawings at once.  So there are as many
+    rounds as the longest row of neighbours, however many drawings there are.
+    """
+    others = places.select(F.col("kind").alias("okind"), F.col("x").alias("ox"), F.col("y").alias("oy"), F.col("path").alias("opath"))
+    near = spatial.pairs_within(places, others, R_END_NODE).where("dist <= r and opath < path")
+    near = stored(near.select("kind", "x", "y", "okind", "ox", "oy"), "earlier-neighbours")
+    key, other = ["kind", "x", "y"], ["okind", "ox", "oy"]
+    # Places without an earlier neighbour load.
+    decided = stored(places.select(*key).join(near, key, "left_anti").withColumn("loads", F.lit(True)), "places")
+    while not near.isEmpty():
+        known = decided.select(*[F.col(k).alias(o) for k, o in zip(key, other)], "loads")
+        state = near.join(known, other, "left").groupBy(*key).agg(F.bool_or(F.coalesce("loads", F.lit(False))).alias("blocked"), F.count_if(F.col("loads").isNull()).alias("open"))
+        new = stored(state.where("blocked or open = 0").select(*key, (~F.col("blocked")).alias("loads")), "places")
+        decided, near = decided.unionByName(new), stored(near.join(new, key, "left_anti"), "earlier-neighbours")
+    return decided.where("loads").drop("loads")
+
+
+def load_in_order(entities: DataFrame, net_node: DataFrame, state_types: DataFrame, asset_catalog: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+    """What drawings load one after another, in order of their ``path``, into a network that grows with each.
+
+    One row per loaded feature: ``path, kind, source_id, catalog_id, x, y, added_by``.  A
+    position that an earlier drawing has loaded is not loaded again.
+    ``added_by`` is the first drawing with the feature's layer, if the catalog lacks it.
+    """
+    drawings = entities.withColumn("batch_id", F.col("path"))
+    found = stored(loaded_features(drawings, net_node, state_types, params).select(F.col("batch_id").alias("path"), "kind", F.col("_sid").alias("source_id"), "catalog_id", "x", "y"), "drawing-features")
+    points = found.where("kind != 'arc'").select(F.col("path").alias("batch_id"), "kind", F.struct("x", "y").alias("the_geom"), "x", "y")
+    places = stored(_first_places(points.where("kind = 'node'"), points.where("kind = 'junction'")), "first-places")
+    loading = places.join(places_in_order(places), ["kind", "x", "y"], "left_semi").select("kind", "x", "y", "path")
+    new_nodes = found.join(loading, ["kind", "x", "y", "path"], "left_semi")
+    loaded = new_nodes.unionByName(found.where("kind = 'arc'"))
+
+    known = asset_catalog.select(F.col("feature_type"), F.col("id").alias("catalog_id"))
+    firsts = []
+    for kind, feature_type, rows in (("node", "NODE", drawing_points(drawings)), ("arc", "ARC", drawing_lines(drawings))):
+        layers = rows.where("layer is not null").groupBy(F.col("layer").alias("catalog_id")).agg(F.min("batch_id").alias("added_by"))
+        firsts.append(layers.join(known.where(F.col("feature_type") == feature_type), "catalog_id", "left_anti").withColumn("kind", F.lit(kind)))
+    return loaded.join(firsts[0].unionByName(firsts[1]), ["kind", "catalog_id"], "left").select("path", "kind", "source_id", "catalog_id", "x", "y", "added_by")

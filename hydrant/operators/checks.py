@@ -198,44 +198,77 @@ def _network_points(network: DataFrame, id_col: str) -> DataFrame:
     return network.select(id_col, F.col("the_geom.x").alias("x"), F.col("the_geom.y").alias("y"))
 
 
-def link_start_check(stage_link: DataFrame, net_connec: DataFrame, r: float = R_LINK, feats: DataFrame | None = None) -> DataFrame:
-    """Nearest live connec to each link's first vertex: ``batch_id, id, connec_id, dist, level``."""
+def _with_own(coords: DataFrame, best: DataFrame, own: DataFrame, id_col: str) -> DataFrame:
+    """Per batch and coordinate the nearer of the network's match (``best``) and that among the batch's own features."""
+    both = coords.select("batch_id", "x", "y").distinct().join(best, ["x", "y"]).select("batch_id", "x", "y", id_col, "dist").unionByName(own)
+    nearest = both.groupBy("batch_id", "x", "y").agg(F.min(F.struct("dist", id_col)).alias("_n"))
+    return nearest.select("batch_id", "x", "y", F.col("_n")[id_col].alias(id_col), F.col("_n.dist").alias("dist"))
+
+
+def _nearest_connec(coords: DataFrame, net_connec: DataFrame, r: float, own: DataFrame | None) -> DataFrame:
+    """The live connec nearest to each ``x, y``, or with ``own`` connecs to each ``batch_id, x, y``."""
+    best = nearest_point_id(coords, _network_points(live(net_connec), "connec_id"), "connec_id", r)
+    if own is None:
+        return best
+    places = live(own).groupBy("batch_id", F.col("the_geom.x").alias("ox"), F.col("the_geom.y").alias("oy")).agg(F.min("connec_id").alias("connec_id"))
+    placed = coords.select("batch_id", "x", "y").distinct()
+    return _with_own(placed, best, spatial.nearest_within(placed, places, r, ["x", "y"], "connec_id", on=["batch_id"]), "connec_id")
+
+
+def link_start_check(
+    stage_link: DataFrame, net_connec: DataFrame, r: float = R_LINK, feats: DataFrame | None = None, delivered: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Nearest live connec to each link's first vertex: ``batch_id, id, connec_id, dist, level``.
+
+    Connecs in ``delivered`` count for links of their own ``batch_id``.
+    """
     feats = features(stage_link) if feats is None else feats
+    own = (delivered or {}).get("CONNEC")
     first = first_vertex("the_geom")
     starts = feats.select("batch_id", "id", first["x"].alias("x"), first["y"].alias("y"))
-    best = nearest_point_id(starts, _network_points(live(net_connec), "connec_id"), "connec_id", r)
-    out = starts.join(best, ["x", "y"], "left")
+    best = _nearest_connec(starts, net_connec, r, own)
+    out = starts.join(best, ["x", "y"] if own is None else ["batch_id", "x", "y"], "left")
     return out.select("batch_id", "id", "connec_id", "dist", F.when(F.col("connec_id").isNull(), F.lit(2)).cast("int").alias("level"))
 
 
-def link_exits(query: DataFrame, net_arc: DataFrame, net_connec: DataFrame, r: float = R_LINK) -> DataFrame:
+def link_exits(query: DataFrame, net_arc: DataFrame, net_connec: DataFrame, r: float = R_LINK, delivered: dict[str, DataFrame] | None = None) -> DataFrame:
     """Where distinct query points leave to: the nearest live arc within ``r``, else the nearest live connec.
 
-    Returns ``x, y, exit_type, exit_id, exit_dist``.  The connec search only
-    runs for points no arc reached.
+    Returns ``x, y, exit_type, exit_id, exit_dist``, and ``batch_id`` before them if
+    features are ``delivered``.  The connec search only runs for points no arc reached.
     """
-    q = query.select("x", "y").filter(F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
-    arcs = live(net_arc).select("arc_id", "the_geom")
-    on_arc = spatial.nearest_line_within(q, arcs, r, ["x", "y"], "arc_id")
-    missed = q.join(on_arc.select("x", "y"), ["x", "y"], "left_anti")
-    on_connec = nearest_point_id(missed, _network_points(live(net_connec), "connec_id"), "connec_id", r)
-    return on_arc.select("x", "y", F.lit("ARC").alias("exit_type"), F.col("arc_id").alias("exit_id"), F.col("dist").alias("exit_dist")).unionByName(
-        on_connec.select("x", "y", F.lit("CONNEC").alias("exit_type"), F.col("connec_id").alias("exit_id"), F.col("dist").alias("exit_dist"))
-    )
+    by = ["x", "y"] if delivered is None else ["batch_id", "x", "y"]
+    q = query.select(*by).filter(F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
+    on_arc = spatial.nearest_line_within(q.select("x", "y").distinct(), live(net_arc).select("arc_id", "the_geom"), r, ["x", "y"], "arc_id")
+    if delivered is not None:
+        own = live(delivered["ARC"]).select("batch_id", "arc_id", "the_geom")
+        on_arc = _with_own(q, on_arc, spatial.nearest_line_within(q, own, r, ["x", "y"], "arc_id", on=["batch_id"]), "arc_id")
+    missed = q.join(on_arc.select(*by), by, "left_anti")
+    on_connec = _nearest_connec(missed, net_connec, r, (delivered or {}).get("CONNEC"))
+    found = [
+        best.select(*by, F.lit(kind).alias("exit_type"), F.col(key).alias("exit_id"), F.col("dist").alias("exit_dist"))
+        for kind, key, best in (("ARC", "arc_id", on_arc), ("CONNEC", "connec_id", on_connec))
+    ]
+    return _union(found)
 
 
 def link_end_check(
-    stage_link: DataFrame, net_arc: DataFrame, net_connec: DataFrame, r: float = R_LINK, feats: DataFrame | None = None
+    stage_link: DataFrame,
+    net_arc: DataFrame,
+    net_connec: DataFrame,
+    r: float = R_LINK,
+    feats: DataFrame | None = None,
+    delivered: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Exit of each link's last vertex: ``batch_id, id, exit_type, exit_id, exit_dist, level``.
 
-    An arc in range wins over a closer connec.
+    An arc in range wins over a closer connec.  Arcs and connecs in ``delivered`` count for links of their own ``batch_id``.
     """
     feats = features(stage_link) if feats is None else feats
     last = last_vertex("the_geom")
     ends = feats.select("batch_id", "id", last["x"].alias("x"), last["y"].alias("y"))
-    exits = link_exits(ends, net_arc, net_connec, r)
-    out = ends.join(exits, ["x", "y"], "left")
+    exits = link_exits(ends, net_arc, net_connec, r, delivered)
+    out = ends.join(exits, ["x", "y"] if delivered is None else ["batch_id", "x", "y"], "left")
     return out.select(
         "batch_id", "id", "exit_type", "exit_id", "exit_dist", F.when(F.col("exit_type").isNull(), F.lit(2)).cast("int").alias("level")
     )
@@ -316,13 +349,14 @@ def findings_for_type(
     value_domain: DataFrame,
     feats: DataFrame | None = None,
     radii: Radii = Radii(),
-    delivered: DataFrame | None = None,
+    delivered: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Every finding of one staged table, ``feature_type, batch_id, id, rule, level``.
 
     ``feats`` are the table's features when the caller has them already, so
     one plan shares a single feature computation between all rules.
-    ``delivered`` are nodes already loaded from the same deliveries as the arcs.
+    ``delivered`` are features by type that the same deliveries have loaded before; each
+    counts as live for its own delivery only.
     """
     ft = F.lit(t.feature_type).alias("feature_type")
     feats = features(staged) if feats is None else feats
@@ -332,10 +366,10 @@ def findings_for_type(
     elif t is CONNEC:
         parts.append(proximity(feats, network["net_connec"], radii.connec, "connec").select(ft, "batch_id", "id", "rule", "level"))
     elif t is ARC:
-        parts.append(arc_endpoint_check(staged, network["net_node"], radii.arc, feats, delivered).select(ft, "batch_id", "id", "rule", "level"))
+        parts.append(arc_endpoint_check(staged, network["net_node"], radii.arc, feats, (delivered or {}).get("NODE")).select(ft, "batch_id", "id", "rule", "level"))
     elif t is LINK:
-        start = link_start_check(staged, network["net_connec"], R_LINK, feats).filter(F.col("level") == 2)
-        end = link_end_check(staged, network["net_arc"], network["net_connec"], R_LINK, feats).filter(F.col("level") == 2)
+        start = link_start_check(staged, network["net_connec"], R_LINK, feats, delivered).filter(F.col("level") == 2)
+        end = link_end_check(staged, network["net_arc"], network["net_connec"], R_LINK, feats, delivered).filter(F.col("level") == 2)
         parts.append(start.select(ft, "batch_id", "id", F.lit("link_start_unmatched").alias("rule"), "level"))
         parts.append(end.select(ft, "batch_id", "id", F.lit("link_end_unmatched").alias("rule"), "level"))
     if t.catalog_col is not None and asset_catalog is not None:
@@ -360,7 +394,7 @@ def staged_findings(
     value_domain: DataFrame,
     feats: dict[str, DataFrame] | None = None,
     radii: Radii = Radii(),
-    delivered: DataFrame | None = None,
+    delivered: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Findings of every staged table given in ``staged`` (keyed by feature type)."""
     feats = feats or {}

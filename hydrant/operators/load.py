@@ -164,6 +164,12 @@ def unconnected_arc_count(loaded_arcs: DataFrame) -> DataFrame:
 NODE_TABLE_COLUMNS = ("node_id", "nodecat_id", "state", "state_type", "expl_id", "sector_id", "elevation", "the_geom", "lastupdate")
 
 
+def without_batches(table: DataFrame, batches: DataFrame, key: str) -> DataFrame:
+    """A network table without the rows that the listed batches have loaded, which their ids (``batch_id:id``) tell."""
+    owner = F.col(key).substr(F.lit(1), F.length(key) - F.length(F.substring_index(key, ":", -1)) - 1)
+    return table.join(batches.select("batch_id").distinct(), owner == F.col("batch_id"), "left_anti")
+
+
 def merge_features(table: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
     """Upsert by ``key``: rows of a network table that no loaded row replaces, plus the loaded rows, with the table's columns."""
     kept = table.join(loaded.select(key), key, "left_anti").select(*table.columns)

@@ -132,17 +132,19 @@ def keys_with_match(
 
 
 def line_segments(lines: DataFrame, geom: str) -> DataFrame:
-    """One row per segment of each line: ``_ax, _ay, _bx, _by``.
+    """One row per segment of each line, ``_ax, _ay, _bx, _by``, in place of the line itself.
 
     A one-vertex line gives one zero-length segment; null and empty lines give none.
     """
     g = F.col(geom)
     n = F.size(g)
-    exploded = lines.filter(g.isNotNull() & (n > 0)).select("*", F.explode(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))).alias("_i"))
-    a = F.element_at(g, F.col("_i"))
-    b = F.element_at(g, F.least(F.col("_i") + 1, n))
-    keep = [F.col(f"`{c}`") for c in lines.columns]
-    segs = exploded.select(*keep, a["x"].alias("_ax"), a["y"].alias("_ay"), b["x"].alias("_bx"), b["y"].alias("_by"))
+
+    def segment(a, i):
+        b = F.get(g, F.least(i + 1, n - 1))
+        return F.struct(a["x"].alias("_ax"), a["y"].alias("_ay"), b["x"].alias("_bx"), b["y"].alias("_by"))
+
+    keep = [F.col(f"`{c}`") for c in lines.columns if c != geom]
+    segs = lines.filter(g.isNotNull() & (n > 0)).select(*keep, F.inline(F.transform(F.slice(g, 1, F.greatest(n - 1, F.lit(1))), segment)))
     return segs.filter(F.col("_ax").isNotNull() & F.col("_ay").isNotNull() & F.col("_bx").isNotNull() & F.col("_by").isNotNull())
 
 
@@ -182,20 +184,21 @@ def nearest_line_within(
     line_geom: str = "the_geom",
     point_xy: tuple[str, str] = ("x", "y"),
     segment_cell: float = 32.0,
+    on: Sequence[str] = (),
 ) -> DataFrame:
     """For each point key with a line within ``r``: the nearest line, measured to its polyline.
 
     Ties on distance go to the lowest ``line_id``.  Returns ``point_key``,
     ``line_id`` and ``dist``.  The cell size follows the typical segment
     length (``segment_cell``) rather than the radius, because lines, unlike
-    points, have extent.
+    points, have extent.  With ``on`` keys, only lines that share a point's keys count for it.
     """
     c = grid_cell_size(r, minimum=segment_cell)
     px, py = point_xy
-    keys = list(dict.fromkeys(point_key))
+    keys = list(dict.fromkeys([*on, *point_key]))
     query = locate(points.select(*dict.fromkeys([*keys, px, py])), px, py, c)
-    target = register_segments(line_segments(lines.select(line_id, line_geom), line_geom).drop(line_geom), c, r)
-    joined = query.join(target, ["_cx", "_cy"], "inner")
+    target = register_segments(line_segments(lines.select(*on, line_id, line_geom), line_geom), c, r)
+    joined = query.join(target, [*on, "_cx", "_cy"], "inner")
     scored = joined.withColumn("dist", segment_distance(px, py, "_ax", "_ay", "_bx", "_by")).filter(F.col("dist") <= F.lit(r))
     best = scored.groupBy(*keys).agg(F.min(F.struct(F.col("dist"), F.col(line_id))).alias("_best"))
     return best.select(*keys, F.col("_best")[line_id].alias(line_id), F.col("_best.dist").alias("dist"))

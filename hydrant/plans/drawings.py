@@ -154,27 +154,35 @@ def write_check(entities: DataFrame, net_node: DataFrame, asset_catalog: DataFra
     return paths
 
 
+def load_drawings_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything that the drawings load one after another, each into the network as the earlier ones left it."""
+    t = Tables(spark, folder)
+    return cad.load_in_order(t["cad_entity"], t["net_node"], t["value_state_type"], t["asset_catalog"])
+
+
 def import_drawings(
-    spark: SparkSession, folder: str, out_dir: str, params: cad.LoadParams = cad.LoadParams(), topocontrol: bool = False
+    spark: SparkSession, folder: str, out_dir: str, params: cad.LoadParams = cad.LoadParams(), topocontrol: bool = False, user: str | None = None
 ) -> dict[str, str]:
     """The drawing load job.
 
     Unknown layers are added to the catalog and the junction entry made
     active first; then nodes and junctions are written, then arcs, then the
-    load report (features created per batch and kind).  Node, junction and
+    load report (features created per batch and kind, and the parameters used).  Node, junction and
     arc ids are deterministic, and each output replaces the partitions of
     the drawing's batches, so a rerun replaces the batch's loaded rows.
+    Catalog additions are kept per batch too, and ``catalog`` holds those of all loads into ``out_dir``.
     With ``topocontrol`` the arcs are connected to the nearest live node
-    within 0.5 (existing or just loaded) at each end.
+    within 0.5 (existing or just loaded) at each end.  ``user`` names whose default plan sector planned loads report.
     """
     from hydrant.sources import sinks
 
     t = Tables(spark, folder)
     entities = t["cad_entity"]
     scope = entities.select("batch_id").distinct()
-    catalog = cad.ensure_junction_catalog(cad.extend_catalogs(entities, t["asset_catalog"]))
-    paths = {name: f"{out_dir}/{name}" for name in ("catalog", "nodes", "arcs", "report")}
-    catalog.write.mode("overwrite").parquet(paths["catalog"])
+    paths = {name: f"{out_dir}/{name}" for name in ("catalog_additions", "catalog", "nodes", "arcs", "report")}
+    sinks.replace_batches(cad.catalog_additions(entities, t["asset_catalog"]), paths["catalog_additions"], scope)
+    added = sinks.read_batches(spark, paths["catalog_additions"]).select(*cad.CATALOG_COLUMNS).distinct()
+    cad.ensure_junction_catalog(t["asset_catalog"].select(*cad.CATALOG_COLUMNS).unionByName(added)).write.mode("overwrite").parquet(paths["catalog"])
     nodes = cad.with_project_types(cad.load_nodes(entities, t["net_node"], t["value_state_type"], params).drop("source_id"), params, "node")
     junctions = cad.load_junctions(entities, t["net_node"], t["value_state_type"], params).select(
         "node_id", "batch_id", "nodecat_id", "state", "state_type", "workcat_id", "builtdate", F.struct("x", "y").alias("the_geom")
@@ -191,6 +199,6 @@ def import_drawings(
     sinks.replace_batches(arcs, paths["arcs"], scope)
     loaded = sinks.read_batches(spark, paths["nodes"]).select("batch_id", F.when(F.col("nodecat_id") == cad.JUNCTION_CATALOG_ID, "junction").otherwise("node").alias("kind"))
     loaded = loaded.unionByName(sinks.read_batches(spark, paths["arcs"]).select("batch_id", F.lit("arc").alias("kind")))
-    report = loaded.groupBy("batch_id", "kind").agg(F.count(F.lit(1)).alias("n_inserted"))
+    report = cad.load_report(entities, t["net_node"], t["value_state_type"], t["plan_psector"], params, user, loaded)
     sinks.replace_batches(report, paths["report"], scope)
     return paths

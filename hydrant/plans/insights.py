@@ -166,12 +166,12 @@ def load_with_topocontrol(nodes: DataFrame, arcs: DataFrame, net_node: DataFrame
     live nodes for the same delivery only.
     """
 
-    def gate(ft: str, staged: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
+    def gate(ft: str, staged: DataFrame, delivered: dict[str, DataFrame] | None = None) -> DataFrame:
         found = checks.staged_findings({ft: staged}, {"net_node": net_node}, catalog, domains, delivered=delivered)
         return stored(verdicts.quality_gate(verdicts.row_verdicts(verdicts.staged_keys({ft: staged}), found)), "gate")
 
     own = stored(load.load_nodes(nodes, gate("NODE", nodes), topocontrol=True), "loaded-nodes")
-    lines = load.load_arcs(arcs, gate("ARC", arcs, own), net_node, topocontrol=True, delivered=own)
+    lines = load.load_arcs(arcs, gate("ARC", arcs, {"NODE": own}), net_node, topocontrol=True, delivered=own)
 
     def loaded(ft: str, rows: DataFrame, vertices: Column, ends: tuple[Column, Column]) -> DataFrame:
         kind = BY_NAME[ft]

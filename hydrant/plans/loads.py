@@ -148,8 +148,8 @@ def write_network(spark: SparkSession, folder: str, network_dir: str, loaded_dir
 
     The tables of ``folder`` are read and stay as they are; ``network_dir`` gets
     the new ones under the same names, so a stopped run is simply repeated.
-    Loaded rows replace those with the same id, so merging them twice changes
-    nothing.  Feature types that were not loaded keep their rows.
+    What a delivery has loaded replaces everything that it had in the tables before, so merging it twice changes
+    nothing and features that a redelivery lacks are gone.  Feature types that were not loaded keep their rows.
     """
     from pyspark.errors import AnalysisException
 
@@ -170,7 +170,8 @@ def write_network(spark: SparkSession, folder: str, network_dir: str, loaded_dir
                 if missing.getCondition() != "PATH_NOT_FOUND":
                     raise
             else:
-                table = load.merge_features(table, rows, kind.network_id)
+                owned = load.without_batches(table, sinks.written_batches(spark, f"{loaded_dir}/{kind.table}"), kind.network_id)
+                table = load.merge_features(owned, rows, kind.network_id)
         paths[kind.network_table] = table_path(network_dir, kind.network_table)
         table.write.mode("overwrite").parquet(paths[kind.network_table])
     return paths

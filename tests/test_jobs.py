@@ -68,12 +68,10 @@ def test_drawing_load_with_topology_control_connects_arcs(spark, sf0001):
 def test_whole_delivery_jobs_agree_with_single_steps(spark, sf0001):
     from hydrant.plans import delivery
 
-    report = delivery.import_full_delivery(spark, sf0001)
-    nodes = report.filter("feature_type = 'NODE'").agg(F.sum("n_loaded")).first()[0]
-    assert nodes == loads.import_node_batch(spark, sf0001).count()
-    assert report.filter(~F.col("passed") & (F.col("n_loaded") > 0)).count() == 0
-    counts = delivery.delete_and_reimport(spark, sf0001).collect()
-    assert {r.feature_type for r in counts} == {"NODE", "ARC", "CONNEC"}
-    for r in counts:
-        assert r.n_after_delete == r.n_before - r.n_deleted
-        assert r.n_after_import == r.n_after_delete + r.n_reimported
+    loaded = delivery.import_full_delivery(spark, sf0001).cache()
+    for ft, single in (("NODE", loads.import_node_batch), ("ARC", loads.import_arc_batch), ("CONNEC", loads.import_connec_batch)):
+        assert loaded.filter(F.col("feature_type") == ft).count() == single(spark, sf0001).count()
+    result = {r.feature_type: r["count"] for r in delivery.delete_and_reimport(spark, sf0001).groupBy("feature_type").count().collect()}
+    for r in delivery.exploitation_reimport_counts(spark, sf0001).collect():
+        assert r.n_before == r.n_deleted + r.n_after_delete and r.n_deleted > 0
+        assert r.n_after_import == result[r.feature_type]
