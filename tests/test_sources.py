@@ -5,14 +5,15 @@ from __future__ import annotations
 import json
 import os
 import sqlite3
+import struct
 import tempfile
 
 from pyspark.sql import functions as F
 
 from hydrant.operators import verdicts
-from hydrant.plans import feature_checks, gate
+from hydrant.plans import feature_checks, files, gate
 from hydrant.plans.context import Tables
-from hydrant.sources import dxf, gpkg
+from hydrant.sources import dxf, gpkg, sinks
 
 # A small drawing made up for this test: one point, one polyline, one line,
 # one old-style polyline with vertices, and a text entity the reader does not support.
@@ -117,3 +118,91 @@ def test_incremental_gate_equals_batch_gate_across_restarts(spark, sf0001):
     batch = verdicts.quality_gate(feature_checks._verdicts(Tables(spark, sf0001), ("CONNEC",)))
     want = {r.batch_id: tuple(r) for r in batch.select(*gate.gate.GATE_COLUMNS).collect()}
     assert final == want
+
+
+# Made up for these tests: a hatch with two rings, a closed line, a curved line, coordinates that are no numbers,
+# a line that is no group code, and a layer name with blanks.
+DAMAGED_PAIRS = [
+    ("0", "SECTION"), ("2", "BLOCKS"), ("0", "POINT"), ("5", "0"), ("10", "1"), ("20", "1"), ("0", "ENDSEC"),
+    ("0", "SECTION"), ("2", "ENTITIES"),
+    ("0", "HATCH"), ("5", "A"), ("8", " BUILDING A "), ("10", "0.0"), ("20", "0.0"), ("91", "2"),
+    ("92", "2"), ("73", "1"), ("93", "3"), ("10", "0"), ("20", "0"), ("10", "4"), ("20", "0"), ("10", "4"), ("20", "4"), ("97", "0"),
+    ("92", "1"), ("93", "2"), ("72", "1"), ("10", "1"), ("20", "1"), ("11", "2"), ("21", "1"), ("72", "1"), ("10", "2"), ("20", "1"), ("11", "1"), ("21", "1"),
+    ("75", "0"), ("98", "1"), ("10", "9"), ("20", "9"),
+    ("0", "LWPOLYLINE"), ("5", "B"), ("6", "Dashed"), ("62", "7"), ("70", "1"), ("10", "0"), ("20", "0"), ("10", "1"), ("20", "1"),
+    ("0", "LWPOLYLINE"), ("5", "C"), ("10", "0"), ("20", "0"), ("42", "0.5"), ("10", "1"), ("20", "1"),
+    ("0", "POINT"), ("5", "D"), ("10", "x"), ("20", "1"),
+    ("0", "POINT"), ("5", "E"), ("10", "1"),
+    ("0", "POINT"), ("5", "F"), ("oops", "1"), ("10", "1"),
+    ("0", "POINT"), ("5", "G"), ("10", "5"), ("20", "6"),
+    ("0", "ENDSEC"), ("0", "EOF"),
+]
+
+
+def test_damaged_entities_cost_no_other_one():
+    rows = {r["handle"]: r for r in dxf.parse_dxf("\r\n".join(f"{code}\r\n{value}" for code, value in DAMAGED_PAIRS))}
+    rings = {h: [[(v["x"], v["y"]) for v in ring] for ring in r["rings"]] for h, r in rows.items() if "rings" in r}
+    assert rings == {"A": [[(0, 0), (4, 0), (4, 4), (0, 0)], [(1, 1), (2, 1), (1, 1)]], "B": [[(0, 0), (1, 1), (0, 0)]], "G": [[(5, 6)]]}
+    assert {h: r["problem"] for h, r in rows.items() if "problem" in r} == {
+        "C": "unsupported geometry: curved segment", "D": "damaged geometry", "E": "damaged geometry", "F": "damaged geometry",
+    }
+    assert rows["A"]["layer"] == " BUILDING A " and dict(rows["B"]["attrs"])["Linetype"] == "Dashed"
+
+
+def test_large_drawings_are_read_in_parts(spark):
+    root = tempfile.mkdtemp(prefix="hydrant-large-")
+    body = DRAWING_PAIRS[2:-2] * 40
+    for name, end in (("a.dxf", "\n"), ("b.dxf", "\r\n")):
+        pairs = [*DAMAGED_PAIRS[:9], *[(c, f"{v}-{k}" if c == "5" else v) for k, (c, v) in enumerate(body)], *DRAWING_PAIRS[-2:]]
+        with open(os.path.join(root, name), "w", newline="") as fh:
+            fh.write(end.join(f"{code}{end}{value}" for code, value in pairs) + end)
+    columns = ["path", "handle", "kind", "layer", F.to_json("attrs").alias("attrs"), "rings", "problem"]
+    whole = dxf.decode_cad_files(spark, root).select(columns)
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for size in ("997", "5003"):
+        for name in kept:
+            spark.conf.set(name, size)
+        parts = dxf.decode_cad_files(spark, root, whole_bytes=100).select(columns).collect()
+        assert sorted(map(repr, parts)) == sorted(map(repr, whole.collect())) and len(parts) == 400
+    for name, value in kept.items():
+        spark.conf.set(name, value)
+
+
+def _wkb(code, *values):
+    return b"GP\0\1" + struct.pack("<iBI", 25831, 1, code) + b"".join(struct.pack("<I" if isinstance(v, int) else "<d", v) for v in values)
+
+
+def test_staging_gpkg_files_reports_what_does_not_fit(spark):
+    root, out = (tempfile.mkdtemp(prefix="hydrant-stage-") for _ in range(2))
+    con = sqlite3.connect(os.path.join(root, "a.gpkg"))
+    con.execute("CREATE TABLE gpkg_contents (table_name TEXT, data_type TEXT)")
+    con.execute("CREATE TABLE node (fid INTEGER PRIMARY KEY, geom BLOB, id TEXT, state TEXT, publish BOOLEAN, builtdate DATETIME, colour TEXT)")
+    con.execute("CREATE TABLE trees (fid INTEGER PRIMARY KEY, id TEXT)")
+    con.executemany("INSERT INTO gpkg_contents VALUES (?, 'features')", [("node",), ("trees",)])
+    nodes = [
+        (1, _wkb(1, 1.5, 2.5), "N1", "1", 1, "2026-01-02T03:04:05.678Z", "red"),
+        (2, _wkb(2, 2, 1.0, 2.0, 3.0, 4.0), "NULL", "one", 0, "2026-13-01", None),
+        (3, _wkb(1001, 1.0, 2.0, 3.0), " n3 ", "", None, None, None),
+        (4, b"GP\0\1abc", "N4", None, None, None, None),
+    ]
+    con.executemany("INSERT INTO node VALUES (?, ?, ?, ?, ?, ?, ?)", nodes)
+    con.execute("INSERT INTO trees VALUES (1, 'T')")
+    con.commit()
+    con.close()
+    # deliberately corrupt and unexpected files, made up for the test
+    for name in ("bad.gpkg", "strange.gpkg"):
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(b"not a database")
+    deliveries = spark.createDataFrame([("a.gpkg", "b1"), ("bad.gpkg", "b1")], "path string, batch_id string")
+    for _ in range(2):  # a rerun replaces what the first one staged
+        staged = files.stage_gpkg(spark, root, deliveries, out)
+    rows = {r.id: r for r in staged["NODE"].collect()}
+    assert set(rows) == {"N1", None, " n3 ", "N4"} and staged["ARC"].count() == 0
+    assert (rows["N1"].the_geom.x, rows["N1"].state, rows["N1"].publish, str(rows["N1"].builtdate)) == (1.5, 1, True, "2026-01-02 03:04:05")
+    assert rows[None].state is None and rows[None].the_geom is None and tuple(rows[" n3 "].the_geom) == (1.0, 2.0)
+    problems = sinks.read_batches(spark, f"{out}/staging_problems").collect()
+    assert {(r.path, r.fid, r.field, r.problem.split(":")[0]) for r in problems} == {
+        ("a.gpkg", 2, "state", "bad_value"), ("a.gpkg", 2, "builtdate", "bad_value"), ("a.gpkg", 2, "the_geom", "bad_shape"),
+        ("a.gpkg", 1, "colour", "unknown_field"), ("a.gpkg", 1, None, "unknown_layer"), ("a.gpkg", 4, None, "damaged geometry"),
+        ("a.gpkg", 4, "the_geom", "bad_shape"), ("bad.gpkg", None, None, "unreadable"), ("strange.gpkg", None, None, "unreadable"),
+    }
