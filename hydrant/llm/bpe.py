@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrant.llm.chunks import ChunkEncoder, gather, text_slices, worker_encoder
+from hydrant.llm.chunks import ChunkEncoder, byte_characters, gather, text_slices, worker_encoder
 from hydrant.sources.tables import read_table
 
 #: White space as Unicode defines it.
@@ -31,13 +31,6 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPA
 _NONE = np.int64(1) << 60
 
 
-def byte_characters() -> dict[str, int]:
-    """The characters by which these vocabularies write bytes: printable ones stand for themselves, the others follow from U+0100."""
-    shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 class BytePairs:
     """Vocabulary and merges of a ``tokenizers`` JSON file with a byte-level BPE model."""
 

@@ -4,6 +4,7 @@ A chunk is a run of blanks with the word after it.  No token of the supported
 vocabularies crosses from a word into the blanks behind it, so the ids of a
 text are the ids of its chunks in order.  Each task encodes a chunk once and
 then looks it up, which is several times faster than encoding running text.
+Punctuation behind a word is looked up apart from it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 #: Code points that some regular-expression engine counts as blank.
 BLANKS = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -21,6 +23,9 @@ BLANKS = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 #: A chunk ends where a space or newline follows a character that is no blank.
 BOUNDARY = f"([^{BLANKS}])([ \n])"
 
+#: Marks that no token joins to a letter before them.
+ENDS = ".,;:!?)]\""
+
 #: Chunks and characters that a task remembers (some 150 bytes a chunk); beyond either the table starts anew.
 MAX_CHUNKS, MAX_CHARS = 300_000, 9_000_000
 
@@ -50,11 +55,21 @@ def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarra
     return flat[np.repeat(start - before, length) + np.arange(int(length.sum()))]
 
 
+def byte_characters() -> dict[str, int]:
+    """The characters by which these vocabularies write bytes: printable ones stand for themselves, the others follow from U+0100."""
+    shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+    hidden = [b for b in range(256) if b not in set(shown)]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
 class ChunkEncoder:
-    """Encodes texts with ``encode``: from a list of chunks to all their ids in one array and each chunk's count."""
+    """Encodes texts with ``encode``: from a list of chunks to all their ids in one array and each chunk's count.
+
+    ``ends`` are marks that may be cut off the end of a chunk when they follow a letter.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_chunks: int = MAX_CHUNKS) -> None:
-        self.encode, self.max_chunks = encode, max_chunks
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_chunks: int = MAX_CHUNKS, ends: str = "") -> None:
+        self.encode, self.max_chunks, self.ends = encode, max_chunks, ends
         self._clear()
 
     def _clear(self) -> None:
@@ -93,6 +108,27 @@ class ChunkEncoder:
         self.uses[rows] += 1
         return rows
 
+    def _coded(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all chunks (all different) in one array, and each chunk's first place and count there."""
+        as_list = lambda texts: texts.to_numpy(zero_copy_only=False).tolist()
+        if not self.ends:
+            rows = self._rows(as_list(chunks))
+            return self.flat, self.start[rows], self.length[rows]
+        words = pc.utf8_rtrim(chunks, characters=self.ends)
+        last = pc.utf8_slice_codeunits(words, -1)
+        # In some scripts, and for one letter of Latin, normalising a letter can leave a mark behind it.
+        apart = pc.and_(pc.and_(pc.utf8_is_alpha(last), pc.less_equal(pc.binary_length(last), 2)), pc.not_equal(last, "\u0130"))
+        words = pc.if_else(apart, words, chunks)
+        cut = np.flatnonzero(pc.not_equal(pc.binary_length(words), pc.binary_length(chunks)).to_numpy(zero_copy_only=False))
+        marks = [chunk[len(word) :] for chunk, word in zip(as_list(chunks.take(cut)), as_list(words.take(cut)))]
+        parts = pa.chunked_array([words, pa.array(marks, words.type)]).combine_chunks().dictionary_encode()
+        rows = self._rows(as_list(parts.dictionary))[parts.indices.to_numpy()]
+        words, marks = rows[: len(chunks)], rows[len(chunks) :]
+        length = self.length[words]
+        length[cut] += self.length[marks]
+        both = np.insert(words, cut + 1, marks)
+        return gather(self.flat, self.start[both], self.length[both]), np.cumsum(length) - length, length
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in one array, and the number of ids of each text (null counts as empty)."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -104,9 +140,10 @@ class ChunkEncoder:
         marked = pc.if_else(whole, "", plain)
         split = pc.split_pattern(marked, "\0")
         chunks = split.flatten().dictionary_encode()
-        rows = self._rows(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())[chunks.indices.to_numpy()]
-        ids = gather(self.flat, self.start[rows], self.length[rows])
-        ends = np.concatenate([[0], np.cumsum(self.length[rows])])
+        flat, start, length = self._coded(chunks.dictionary)
+        which = chunks.indices.to_numpy()
+        ids = gather(flat, start[which], length[which])
+        ends = np.concatenate([[0], np.cumsum(length[which])])
         offsets = split.offsets.to_numpy()
         cuts = ends[offsets - offsets[0]]
         lengths = np.diff(cuts)
@@ -135,9 +172,34 @@ def library_encoder(tokenizer_file: str) -> ChunkEncoder:
     return worker_encoder(tokenizer_file, lambda: _library_encoder(tokenizer_file))
 
 
-def _library_encoder(tokenizer_file: str) -> ChunkEncoder:
-    from tokenizers import Tokenizer
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]] | None:
+    """Encodes words of letters, with a space before them or not, by the tokenizer's byte-level model alone.
+
+    Such a word is one piece to the model, so all steps before it can be left out; they take most of the time.
+    None if the tokenizer does not treat words so.
+    """
+    pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(" né")] if tokenizer.pre_tokenizer else []
+    of_byte = {byte: char for char, byte in byte_characters().items()}
+    shown = lambda text: text.encode().decode("latin-1").translate(of_byte)
+    if pieces not in ([shown("né")], [shown(" né")]):
+        return None
+    keep_space, normalizer, model = pieces == [shown(" né")], tokenizer.normalizer, tokenizer.model
 
+    def encode(words: list[str]) -> list[list[int]]:
+        text = "\n".join(words)
+        if normalizer:
+            words = normalizer.normalize_str(" ".join(text.split())).split(" ")
+            if not all(map(str.isalpha, words)):  # a letter may become one with a mark of its own
+                return [tokenizer.encode(w, add_special_tokens=False).ids for w in text.split("\n")]
+            text = "\n".join(words)
+        elif not keep_space:
+            text = text.replace(" ", "")
+        return [[token.id for token in model.tokenize(word)] for word in shown(text).split(of_byte[10])]
+
+    return encode
+
+
+def _library_encoder(tokenizer_file: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -158,8 +220,18 @@ def _library_encoder(tokenizer_file: str) -> ChunkEncoder:
         ids = np.array([*tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, mark], np.int64)
         return ids[ids != mark], np.diff(np.flatnonzero(ids == mark), prepend=-1) - 1
 
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        groups = [(joined if exact else singly)(chunks[k : k + JOINED]) for k in range(0, len(chunks), JOINED)]
-        return np.concatenate([ids for ids, _ in groups]), np.concatenate([length for _, length in groups])
+    of_words = _word_encoder(tokenizer)
 
-    return ChunkEncoder(encode)
+    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        is_word = np.array([of_words is not None and c.removeprefix(" ").isalpha() for c in chunks])
+        words, others = ([chunks[i] for i in np.flatnonzero(chosen).tolist()] for chosen in (is_word, ~is_word))
+        groups = [(joined if exact else singly)(others[k : k + JOINED]) for k in range(0, len(others), JOINED)]
+        for k in range(0, len(words), JOINED):
+            each = of_words(words[k : k + JOINED])
+            groups.append((np.array([*chain.from_iterable(each)], np.int64), np.array([*map(len, each)], np.int64)))
+        ids, length = (np.concatenate(side) for side in zip(*groups))
+        # Back to the order in which the chunks came.
+        place = np.argsort(np.concatenate([np.flatnonzero(~is_word), np.flatnonzero(is_word)]))
+        return gather(ids, (np.cumsum(length) - length)[place], length[place]), length[place]
+
+    return ChunkEncoder(encode, ends=ENDS)
