@@ -7,7 +7,7 @@ segs AS (SELECT arc_id, g[i] AS a, g[least(i + 1, len(g))] AS b FROM arcs),
 seg_d AS (
   SELECT f.batch_id, f.id, s.arc_id, s.a, s.b, f.p,
          (s.b.x - s.a.x) AS dx, (s.b.y - s.a.y) AS dy
-  FROM f JOIN segs s ON f.p IS NOT NULL),
+  FROM f JOIN segs s ON f.p.x BETWEEN least(s.a.x, s.b.x) - 1 AND greatest(s.a.x, s.b.x) + 1 AND f.p.y BETWEEN least(s.a.y, s.b.y) - 1 AND greatest(s.a.y, s.b.y) + 1),
 seg_t AS (
   SELECT *, CASE WHEN dx * dx + dy * dy > 0
                  THEN greatest(0.0, least(1.0, ((p.x - a.x) * dx + (p.y - a.y) * dy) / (dx * dx + dy * dy))) ELSE 0.0 END AS t
@@ -21,7 +21,7 @@ arc_best AS (
 con_pairs AS (
   SELECT f.batch_id, f.id, c.connec_id,
          sqrt((f.p.x - c.the_geom.x) * (f.p.x - c.the_geom.x) + (f.p.y - c.the_geom.y) * (f.p.y - c.the_geom.y)) AS dist
-  FROM f JOIN net_connec c ON c.state IN (1, 2) AND f.p IS NOT NULL),
+  FROM f JOIN net_connec c ON c.state IN (1, 2) AND c.the_geom.x BETWEEN f.p.x - 1 AND f.p.x + 1 AND c.the_geom.y BETWEEN f.p.y - 1 AND f.p.y + 1),
 con_best AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, id ORDER BY dist, connec_id) AS rn FROM con_pairs WHERE dist <= 0.1) WHERE rn = 1)
 SELECT f.batch_id, f.id,

@@ -5,7 +5,7 @@ f AS (SELECT d.batch_id, d.id, d.the_geom[1] AS p FROM d JOIN u ON d.batch_id =
 pairs AS (
   SELECT f.batch_id, f.id, c.connec_id,
          sqrt((f.p.x - c.the_geom.x) * (f.p.x - c.the_geom.x) + (f.p.y - c.the_geom.y) * (f.p.y - c.the_geom.y)) AS dist
-  FROM f JOIN net_connec c ON c.state IN (1, 2) AND f.p IS NOT NULL),
+  FROM f JOIN net_connec c ON c.state IN (1, 2) AND c.the_geom.x BETWEEN f.p.x - 1 AND f.p.x + 1 AND c.the_geom.y BETWEEN f.p.y - 1 AND f.p.y + 1),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY batch_id, id ORDER BY dist, connec_id) AS rn FROM pairs WHERE dist <= 0.1)
 SELECT f.batch_id, f.id, r.connec_id, r.dist, CASE WHEN r.connec_id IS NULL THEN 2 END AS level
