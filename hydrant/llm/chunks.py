@@ -23,8 +23,8 @@ BLANKS = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 #: A chunk ends where a space or newline follows a character that is no blank.
 BOUNDARY = f"([^{BLANKS}])([ \n])"
 
-#: Marks that no token joins to a letter before them.
-ENDS = ".,;:!?)]\""
+#: Marks that no token joins to a letter before them; none of them ends a special token.
+ENDS = ".,;:!?)]\"*#$%&"
 
 #: Chunks and characters that a task remembers (some 150 bytes a chunk); beyond either the table starts anew.
 MAX_CHUNKS, MAX_CHARS = 300_000, 9_000_000
