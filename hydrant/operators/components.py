@@ -20,7 +20,8 @@ def components(edges: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        # Written down, so that the join below may split a node with very many neighbours over several tasks.
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")), "least")
         larger = both.join(least, "a").where("b > a and b > root").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("root"))
         smaller = larger.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
