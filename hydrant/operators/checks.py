@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hydrant.functions.geometry import first_vertex, last_vertex
 from hydrant.operators import spatial
-from hydrant.operators.features import ARC, CONNEC, LINK, NODE, STAGED_TYPES, StagedType, distinct_rows, features, live
+from hydrant.operators.features import ARC, CONNEC, LINK, NODE, STAGED_TYPES, StagedType, distinct_parts, features, live
 
 # Radii in map units.  The node, connec and arc radii are delivery settings;
 # the link radius is the fixed search distance of the link rules.
@@ -78,7 +78,7 @@ def duplicate_keys(staged: DataFrame, feature_type: str) -> DataFrame:
 
     Exact repeats count once.  Returns ``feature_type, batch_id, id, n_rows, level``.
     """
-    counted = distinct_rows(staged).groupBy("batch_id", "id").agg(F.count(F.lit(1)).alias("n_rows"))
+    counted = distinct_parts(staged, ["batch_id", "id"]).groupBy("batch_id", "id").agg(F.count(F.lit(1)).alias("n_rows"))
     bad = counted.filter(F.col("id").isNull() | (F.col("n_rows") >= 2))
     return bad.select(F.lit(feature_type).alias("feature_type"), "batch_id", "id", "n_rows", F.lit(3).alias("level"))
 

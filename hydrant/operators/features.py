@@ -8,6 +8,7 @@ same batch.  The remaining rows are reported by the duplicate-key rule.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,19 @@ def distinct_rows(staged: DataFrame) -> DataFrame:
     return staged.dropDuplicates()
 
 
+def distinct_parts(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each distinct row, so that the rest of a wide row is not shuffled.
+
+    Rows that agree in ``columns`` but differ elsewhere stay apart: two 64-bit
+    hashes of the other columns, with their nulls, stand in for these.
+    """
+    rest = [part for c in staged.columns if c not in columns for part in (F.col(c).isNull(), F.col(c))]
+    if not rest:
+        return distinct_rows(staged)
+    hashes = [F.xxhash64(*rest).alias("_rest"), F.xxhash64(F.lit(1), *reversed(rest)).alias("_rest2")]
+    return distinct_rows(staged.select(*columns, *hashes)).drop("_rest", "_rest2")
+
+
 def unique_keys(distinct: DataFrame) -> DataFrame:
     """``(batch_id, id)`` of non-null ids held by exactly one distinct row of their batch."""
     return (
@@ -66,9 +80,9 @@ def unique_keys(distinct: DataFrame) -> DataFrame:
     )
 
 
-def features(staged: DataFrame) -> DataFrame:
-    """The checkable features of a staged table (see module docstring)."""
-    d = distinct_rows(staged)
+def features(staged: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The checkable features of a staged table (see module docstring), with all columns or those given."""
+    d = distinct_rows(staged) if columns is None else distinct_parts(staged, columns)
     return d.join(unique_keys(d), ["batch_id", "id"], "left_semi")
 
 

@@ -6,6 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hydrant.operators.checks import DOMAIN_COLUMNS
+from hydrant.operators.features import BY_NAME, features
+from hydrant.session import stored
 from hydrant.sources.tables import read_table
 
 
@@ -45,18 +48,23 @@ class Tables:
 
 
 class _LazyFeatures(dict):
-    """Feature DataFrames keyed by feature type, each built the first time it is asked for."""
+    """Feature DataFrames keyed by feature type, with the columns that checks read, each built the first time it is asked for."""
 
     def __init__(self, tables: Tables):
         super().__init__()
         self._tables = tables
 
     def __missing__(self, ft: str) -> DataFrame:
-        from hydrant.operators.features import features
-
-        self[ft] = features(self._tables.staged[ft])
+        staged, kind = self._tables.staged[ft], BY_NAME[ft]
+        used = ("batch_id", "id", "the_geom", kind.catalog_col, *DOMAIN_COLUMNS)
+        self[ft] = features(staged, [c for c in staged.columns if c in used])
         return self[ft]
 
+    def store(self) -> None:
+        """Write the features to the shared folder once, for jobs that read them in more than one step."""
+        for ft in self._tables.staged:
+            self[ft] = stored(self[ft], "features")
+
     def get(self, ft, default=None):
         return self[ft] if ft in self._tables.staged else default
 

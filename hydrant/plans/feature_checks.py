@@ -134,6 +134,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 def audit_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered check report of each delivery and feature type."""
     t = Tables(spark, folder)
+    t.features.store()
     counts = verdicts.rule_counts(spark, verdicts.staged_batches(t.staged), stored(_findings(t), "findings"))
     profile = verdicts.column_profile(spark, t.staged, t["value_domain"], t.features)
     return verdicts.audit_report(counts, profile).drop("message")

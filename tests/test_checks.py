@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hydrant.operators import checks, load, verdicts
-from hydrant.operators.features import CONNEC, NODE
+from hydrant.operators.features import CONNEC, NODE, features
 from hydrant.sources import sinks
 
 STAGE_NODE = (
@@ -118,3 +118,10 @@ def test_rerun_with_no_findings_clears_the_batch(spark):
     assert sorted(tuple(r) for r in sinks.read_batches(spark, target).select("batch_id", "rule").collect()) == [
         ("b1", "catalog_unknown"), ("b2", "duplicate_key")
     ]
+
+
+def test_rows_that_differ_only_in_unread_columns_stay_apart(spark):
+    rows = [("b", "1", None, "x", 0.0), ("b", "1", "x", None, 0.0), ("b", "2", "x", "y", 0.0), ("b", "2", "x", "y", -0.0), ("b", None, None, None, None)]
+    staged = spark.createDataFrame(rows, "batch_id string, id string, code string, label string, label_x double")
+    assert features(staged, ["batch_id", "id"]).collect() == [("b", "2")]
+    assert {(r.id, r.n_rows) for r in checks.duplicate_keys(staged, "NODE").collect()} == {("1", 2), (None, 1)}
