@@ -12,6 +12,12 @@ from hydrant.session import stored
 from hydrant.sources.tables import read_table
 
 
+def checked_features(staged: DataFrame, ft: str) -> DataFrame:
+    """The features of a staged table with the columns that checks read."""
+    used = ("batch_id", "id", "the_geom", BY_NAME[ft].catalog_col, *DOMAIN_COLUMNS)
+    return features(staged, [c for c in staged.columns if c in used])
+
+
 class Tables:
     """The network, staging and lookup tables of a folder, each read once on first use."""
 
@@ -55,9 +61,7 @@ class _LazyFeatures(dict):
         self._tables = tables
 
     def __missing__(self, ft: str) -> DataFrame:
-        staged, kind = self._tables.staged[ft], BY_NAME[ft]
-        used = ("batch_id", "id", "the_geom", kind.catalog_col, *DOMAIN_COLUMNS)
-        self[ft] = features(staged, [c for c in staged.columns if c in used])
+        self[ft] = checked_features(self._tables.staged[ft], ft)
         return self[ft]
 
     def store(self) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrant.operators import checks, verdicts
 from hydrant.operators.features import BY_NAME, select_batch
-from hydrant.plans.context import Tables
+from hydrant.plans.context import Tables, checked_features
 from hydrant.session import checkpoint_root, stored
 
 
@@ -164,7 +164,7 @@ def check_batches(
 
     Every output is partitioned by feature type and ``batch_id`` and written
     with per-batch replacement, so rerunning a batch replaces its earlier
-    results and leaves other batches and types alone.  Findings are checkpointed once and reused by every
+    results and leaves other batches and types alone.  Features and findings are stored once and reused by every
     output instead of being recomputed.  ``batch_id`` checks one delivery alone;
     ``radii`` are the project's search distances.
     """
@@ -175,11 +175,12 @@ def check_batches(
     staged = t.staged if types is None else {k: v for k, v in t.staged.items() if k in types}
     if batch_id is not None:
         staged = {k: select_batch(v, batch_id) for k, v in staged.items()}
-    found = checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"], radii=radii).checkpoint()
+    feats = {ft: stored(checked_features(df, ft), "features") for ft, df in staged.items()}
+    found = checks.staged_findings(staged, t.network, t["asset_catalog"], t["value_domain"], feats, radii).checkpoint()
     keys = verdicts.staged_keys(staged)
     verdict = verdicts.row_verdicts(keys, found).checkpoint()
     batches = verdicts.staged_batches(staged)
-    report = verdicts.audit_report(verdicts.rule_counts(spark, batches, found), verdicts.column_profile(spark, staged, t["value_domain"]))
+    report = verdicts.audit_report(verdicts.rule_counts(spark, batches, found), verdicts.column_profile(spark, staged, t["value_domain"], feats))
     flagged = verdicts.flagged_geojson(verdicts.flagged_features(staged, verdict))
     scope = batches.select("feature_type", "batch_id").distinct()
     paths = {name: f"{out_dir}/{name}" for name in ("findings", "verdicts", "report", "geojson")}
