@@ -18,11 +18,6 @@ from hydrant.session import checkpoint_root, stored
 from hydrant.sources import dxf, gpkg, sinks
 
 
-def _with_deliveries(found: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Rows read from files with their ``batch_id``, null for files that no delivery names."""
-    return found.join(deliveries.select("path", "batch_id").distinct(), "path", "left")
-
-
 def _unread(found: DataFrame) -> DataFrame:
     """Files and items that could not be read or belong to no delivery, as problems."""
     strange = found.where(F.col("batch_id").isNull() & F.col("problem").isNull()).select("path").distinct()
@@ -35,7 +30,7 @@ def stage_gpkg(spark: SparkSession, root: str, deliveries: DataFrame, out_dir: s
     They are written to ``out_dir`` under the names of the staged tables, and
     everything that did not fit to ``staging_problems``, both per delivery.
     """
-    found = stored(_with_deliveries(gpkg.read_features(spark, root), deliveries), "gpkg-features")
+    found = stored(gpkg.read_features(spark, root, deliveries), "gpkg-features")
     features = found.where("batch_id is not null and layer is not null")
     scope = deliveries.select("batch_id").distinct()
     out = {}

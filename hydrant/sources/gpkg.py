@@ -17,7 +17,9 @@ from __future__ import annotations
 import sqlite3
 import struct
 from collections.abc import Iterator
+from itertools import chain, islice
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from hydrant.sources.paths import relative_column, relative_path
 
 LAYER_SCHEMA = "path string, layer string, n_features bigint, is_default boolean, problem string"
-FEATURE_SCHEMA = "path string, layer string, fid bigint, fields map<string,string>, shape string, vertices array<struct<x:double,y:double>>, problem string"
+FEATURE_SCHEMA = "batch_id string, path string, layer string, fid bigint, fields map<string,string>, shape string, vertices array<struct<x:double,y:double>>, problem string"
 FIELD_SCHEMA = "path string, layer string, fid bigint, field string, value string, problem string"
 
 
@@ -153,57 +155,88 @@ def _moment(value: str) -> str:
     return value.replace("T", " ", 1).removesuffix("Z")
 
 
-def _layer_features(con: sqlite3.Connection, layer: str) -> Iterator[tuple]:
-    """``fid, fields, shape, vertices, problem`` of every feature; damaged geometry is a problem, and the rest is kept."""
+#: Features that are handed over at once.
+_BATCH = 5000
+
+
+def _texts(values: tuple, declared: str) -> list[str | None]:
+    """One field of many features as text, with null for geometry."""
+    if declared in ("DATETIME", "DATE"):
+        values = [_moment(v) if isinstance(v, str) else v for v in values]
+    kinds = set(map(type, values)) - {type(None)}
+    if kinds <= {str}:
+        return list(values)
+    if bytes in kinds:
+        return [(None if v[:2] == b"GP" else v.hex()) if isinstance(v, bytes) else _text(v) for v in values]
+    return [None if v is None else _text(v) for v in values]
+
+
+def _filled(names: list[str], texts: list[list[str | None]], n: int) -> pa.MapArray:
+    """A map for each of ``n`` features from the names of its fields to their texts, without nulls."""
+    values = pa.array(chain.from_iterable(zip(*texts)), pa.string(), size=n * len(texts))
+    there = values.is_valid().to_numpy(zero_copy_only=False)
+    ends = there.reshape(n, len(texts)).sum(axis=1).cumsum()
+    keys = pa.array(names, pa.string()).take(pa.array(np.tile(np.arange(len(names)), n)[there]))
+    return pa.MapArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), keys, values.drop_null())
+
+
+def _layer_features(con: sqlite3.Connection, layer: str) -> Iterator[list]:
+    """Columns ``fid, fields, shape, vertices, problem`` of some features at a time; damaged geometry is a problem, and the rest is kept."""
     declared = {name: kind.upper() for _, name, kind, *_ in con.execute(f"PRAGMA table_info({_quote(layer)})")}
     cursor = con.execute(f"SELECT * FROM {_quote(layer)}")
-    names = [d[0] for d in cursor.description]
-    for n, row in enumerate(cursor, 1):
-        fid, fields, shape, vertices, problem = n, [], None, None, None
-        for name, value in zip(names, row):
+    names, read, error = [d[0] for d in cursor.description], 0, None
+    while error is None:
+        rows = []
+        try:
+            for row in islice(cursor, _BATCH):
+                rows.append(row)
+        except sqlite3.Error as damaged:
+            error = damaged  # raised after the features before it are handed over
+        if not rows:
+            break
+        n, columns = len(rows), list(zip(*rows))
+        fids, fields, texts = list(range(read + 1, read + n + 1)), [], []
+        shapes, vertices, problems = [None] * n, [None] * n, [None] * n
+        read += n
+        for name, values in zip(names, columns):
             if name == "fid":
-                fid = value
-            elif isinstance(value, bytes) and value[:2] != b"GP":
-                fields.append((name, value.hex()))
-            elif isinstance(value, bytes):
-                try:
-                    shape, vertices = geometry_shape(value)
-                except (struct.error, IndexError) as damaged:
-                    shape, problem = "damaged", f"damaged geometry: {damaged}"
-            elif value is not None:
-                fields.append((name, _moment(value) if declared[name] in ("DATETIME", "DATE") and isinstance(value, str) else _text(value)))
-        yield fid, fields, shape, vertices and [{"x": x, "y": y} for x, y in vertices], problem
-
-
-#: Features that are handed over at once.
-_BATCH = 5000
+                fids = values
+                continue
+            fields.append(name)
+            texts.append(_texts(values, declared[name]))
+            for k, value in enumerate(values) if bytes in set(map(type, values)) else ():
+                if isinstance(value, bytes) and value[:2] == b"GP":
+                    try:
+                        shapes[k], found = geometry_shape(value)
+                        vertices[k] = found and [{"x": x, "y": y} for x, y in found]
+                    except (struct.error, IndexError) as damaged:
+                        shapes[k], problems[k] = "damaged", f"damaged geometry: {damaged}"
+        yield [fids, _filled(fields, texts, n), shapes, vertices, problems]
+    if error is not None:
+        raise error
 
 
 def _features(root: str):
-    names = ["path", "layer", "fid", "fields", "shape", "vertices", "problem"]
+    names = ["batch_id", "path", "layer", "fid", "fields", "shape", "vertices", "problem"]
     vertex = pa.struct([("x", pa.float64()), ("y", pa.float64())])
-    types = [pa.string(), pa.string(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.string(), pa.list_(vertex), pa.string()]
+    types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.string(), pa.list_(vertex), pa.string()]
 
-    def batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names=names)
+    def batch(*columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(columns, types)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
-            for uri, content in zip(files.column("path"), files.column("content")):
-                path, rows = relative_path(uri.as_py(), root), []
+            for uri, batch_id, content in zip(files.column("path"), files.column("batch_id").to_pylist(), files.column("content")):
+                path = relative_path(uri.as_py(), root)
                 try:
                     con = _open(content.as_buffer())
                     for layer in feature_layers(con):
-                        for feature in _layer_features(con, layer):
-                            rows.append((path, layer, *feature))
-                            if len(rows) == _BATCH:
-                                yield batch(rows)
-                                rows = []
+                        for features in _layer_features(con, layer):
+                            n = len(features[0])
+                            yield batch([batch_id] * n, [path] * n, [layer] * n, *features)
                     con.close()
                 except sqlite3.Error as exc:
-                    rows.append((path, None, None, None, None, None, f"unreadable: {exc}"))
-                if rows:
-                    yield batch(rows)
+                    yield batch([batch_id], [path], *[[None]] * 5, [f"unreadable: {exc}"])
 
     return run
 
@@ -212,16 +245,20 @@ def _features(root: str):
 MAX_BYTES = (1 << 31) - 1
 
 
-def read_features(spark: SparkSession, root: str, pattern: str = "*.gpkg") -> DataFrame:
+def read_features(spark: SparkSession, root: str, deliveries: DataFrame, pattern: str = "*.gpkg") -> DataFrame:
     """Every feature of every layer below ``root``, and a row with a ``problem`` for each file or geometry that cannot be read.
 
+    ``deliveries`` names the ``batch_id`` of each file by its ``path``; it is null for files that no delivery names.
     ``fields`` maps field names to values as text, without nulls.  ``shape`` is
     ``point`` or ``line`` where there are ``vertices``, and names any other shape.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(root)
-    found = files.where(F.col("length") <= MAX_BYTES).select("path", "content").mapInArrow(_features(root), FEATURE_SCHEMA)
+    # Joined to the files, not to their features: these are wide and many.
+    known = F.broadcast(deliveries.select(F.col("path").alias("file"), "batch_id").distinct())
+    files = files.join(known, relative_column(F.col("path"), root) == F.col("file"), "left")
+    found = files.where(F.col("length") <= MAX_BYTES).select("path", "batch_id", "content").mapInArrow(_features(root), FEATURE_SCHEMA)
     # Without the content column only names and sizes are read.
-    large = files.where(F.col("length") > MAX_BYTES).select(relative_column(F.col("path"), root).alias("path"), F.lit("unreadable: above 2 GB").alias("problem"))
+    large = files.where(F.col("length") > MAX_BYTES).select("batch_id", relative_column(F.col("path"), root).alias("path"), F.lit("unreadable: above 2 GB").alias("problem"))
     return found.unionByName(large, allowMissingColumns=True)
 
 

@@ -120,6 +120,12 @@ def test_incremental_gate_equals_batch_gate_across_restarts(spark, sf0001):
     assert final == want
 
 
+def test_deliveries_are_joined_to_files_and_not_to_features(spark):
+    deliveries = spark.createDataFrame([("a.gpkg", "b1")], "path string, batch_id string")
+    plan = gpkg.read_features(spark, tempfile.mkdtemp(prefix="hydrant-gpkg-"), deliveries)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("BroadcastHashJoin")
+
+
 # Made up for these tests: a hatch with two rings, a closed line, a curved line, coordinates that are no numbers,
 # a line that is no group code, and a layer name with blanks.
 DAMAGED_PAIRS = [
