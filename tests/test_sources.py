@@ -120,6 +120,14 @@ def test_incremental_gate_equals_batch_gate_across_restarts(spark, sf0001):
     assert final == want
 
 
+def test_files_that_arrive_together_are_one_micro_batch(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="hydrant-stream-")
+    rows = spark.read.parquet(os.path.join(sf0001, "stage_connec.parquet")).limit(90)
+    rows.repartition(3).write.parquet(f"{work}/arrivals")
+    gate.incremental_batch_gate(spark, sf0001, f"{work}/state", f"{work}/arrivals")
+    assert [name for name in os.listdir(f"{work}/state/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
 def test_deliveries_are_joined_to_files_and_not_to_features(spark):
     deliveries = spark.createDataFrame([("a.gpkg", "b1")], "path string, batch_id string")
     plan = gpkg.read_features(spark, tempfile.mkdtemp(prefix="hydrant-gpkg-"), deliveries)._jdf.queryExecution().executedPlan().toString()
