@@ -128,6 +128,14 @@ def test_files_that_arrive_together_are_one_micro_batch(spark, sf0001):
     assert [name for name in os.listdir(f"{work}/state/checkpoint/commits") if name.isdigit()] == ["0"]
 
 
+def test_a_small_batch_is_written_to_one_file(spark):
+    out = tempfile.mkdtemp(prefix="hydrant-batches-")
+    rows = spark.range(0, 4000, 1, 8).selectExpr("concat('b', id % 5) as batch_id", "id")
+    sinks.replace_batches(rows, out, rows.select("batch_id").distinct())
+    assert [len([f for f in os.listdir(f"{out}/batch_id=b{k}") if f.endswith(".parquet")]) for k in range(5)] == [1] * 5
+    assert sinks.read_batches(spark, out).count() == 4000
+
+
 def test_deliveries_are_joined_to_files_and_not_to_features(spark):
     deliveries = spark.createDataFrame([("a.gpkg", "b1")], "path string, batch_id string")
     plan = gpkg.read_features(spark, tempfile.mkdtemp(prefix="hydrant-gpkg-"), deliveries)._jdf.queryExecution().executedPlan().toString()
