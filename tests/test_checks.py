@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from hydrant.operators import checks, load, verdicts
 from hydrant.operators.features import CONNEC, NODE, features
+from hydrant.plans import feature_checks
 from hydrant.sources import sinks
 
 STAGE_NODE = (
@@ -125,3 +127,9 @@ def test_rows_that_differ_only_in_unread_columns_stay_apart(spark):
     staged = spark.createDataFrame(rows, "batch_id string, id string, code string, label string, label_x double")
     assert features(staged, ["batch_id", "id"]).collect() == [("b", "2")]
     assert {(r.id, r.n_rows) for r in checks.duplicate_keys(staged, "NODE").collect()} == {("1", 2), (None, 1)}
+
+
+def test_checks_do_not_shuffle_columns_that_they_do_not_read(spark, sf0001):
+    for query in (feature_checks.flagged_features,):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"keys=\[[^\]]*\bobserv#", plan)
