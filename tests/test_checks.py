@@ -130,6 +130,6 @@ def test_rows_that_differ_only_in_unread_columns_stay_apart(spark):
 
 
 def test_checks_do_not_shuffle_columns_that_they_do_not_read(spark, sf0001):
-    for query in (feature_checks.flagged_features,):
+    for query in (feature_checks.connec_proximity, feature_checks.node_proximity, feature_checks.flagged_features):
         plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"keys=\[[^\]]*\bobserv#", plan)
