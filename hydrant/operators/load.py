@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hydrant.functions.geometry import first_vertex, last_vertex
 from hydrant.operators import checks, spatial
-from hydrant.operators.features import ARC, CONNEC, NODE, StagedType, distinct_rows, live
+from hydrant.operators.features import ARC, CONNEC, NODE, StagedType, distinct_by_key, live
 
 # Radius within which an arc end connects to a node.
 R_ARC_NODE = 0.5
@@ -49,7 +49,7 @@ def loaded_rows(t: StagedType, staged: DataFrame, gate: DataFrame, topocontrol:
     timestamps are cut to the second.  In a passing batch every id is unique,
     since null or repeated ids fail the gate.
     """
-    rows = distinct_rows(staged.join(passing_batches(gate, t.feature_type, topocontrol), "batch_id", "left_semi"))
+    rows = distinct_by_key(staged.join(passing_batches(gate, t.feature_type, topocontrol), "batch_id", "left_semi"))
     cols = []
     for f in staged.schema.fields:
         if f.name == "id":

@@ -28,7 +28,7 @@ def _gate(t: Tables, ft: str, batch_id: str | None = None, radii: checks.Radii =
 def import_node_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Staged nodes of batches that pass the gate (topology control off), as network rows."""
     t = Tables(spark, folder)
-    return load.load_nodes(t["stage_node"], _gate(t, "NODE"))
+    return load.load_nodes(t["stage_node"], stored(_gate(t, "NODE"), "gate"))
 
 
 def import_arc_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def import_arc_batch(spark: SparkSession, folder: str) -> DataFrame:
 def import_connec_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Staged connecs of batches that pass the gate (topology control off), without a service arc until links give one."""
     t = Tables(spark, folder)
-    return load.load_connecs(t["stage_connec"], _gate(t, "CONNEC"))
+    return load.load_connecs(t["stage_connec"], stored(_gate(t, "CONNEC"), "gate"))
 
 
 def import_link_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hydrant.operators.features import distinct_parts, distinct_rows, stored_rows
+from hydrant.operators.features import distinct_by_key, distinct_parts, distinct_rows, stored_rows
 from hydrant.plans import feature_checks
 
 ROWS = "batch_id string, id string, a string, b string, c int"
@@ -34,6 +34,11 @@ def test_rows_that_differ_outside_the_columns_stay_apart(spark):
     assert _sorted(distinct_parts(staged, ["batch_id", "id"])) == want
 
 
+def test_distinct_by_key_equals_distinct_rows(spark):
+    staged = _staged(spark)
+    assert _sorted(distinct_by_key(staged)) == _sorted(distinct_rows(staged))
+
+
 def test_stored_rows_tell_features_from_repeated_keys(spark):
     rows = stored_rows(_staged(spark), ["batch_id", "id", "c"])
     assert _sorted(rows.repeated) == [("b1", "moved", 2), ("b1", None, 1)]
