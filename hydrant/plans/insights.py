@@ -56,10 +56,10 @@ def flagged_by_radius(spark: SparkSession, folder: str, radii_mm: tuple[int, ...
     out = []
     for ft, name in (("NODE", "node"), ("CONNEC", "connec")):
         staged = t.staged[ft]
-        near_staged, near_network = _point_distances(t.features[ft], t[BY_NAME[ft].network_table], r)
+        near_staged, near_network = _point_distances(t.stored_rows(ft).features, t[BY_NAME[ft].network_table], r)
         out.append(_flagged(staged, near_staged, f"{name}_near_staged", radii_mm, True))
         out.append(_flagged(staged, near_network, f"{name}_near_network", radii_mm, True))
-    ends = checks._end_rows(t.features["ARC"])
+    ends = checks._end_rows(t.stored_rows("ARC").features)
     nodes = live(t["net_node"]).select("node_id", F.col("the_geom.x").alias("x"), F.col("the_geom.y").alias("y"))
     found = ends.join(checks.nearest_point_id(ends, nodes, "node_id", r), ["x", "y"], "left")
     for end in ("start", "end"):

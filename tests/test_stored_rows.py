@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hydrant.operators.features import distinct_by_key, distinct_parts, distinct_rows, stored_rows
-from hydrant.plans import feature_checks
+from hydrant.plans import feature_checks, insights
 
 ROWS = "batch_id string, id string, a string, b string, c int"
 
@@ -49,3 +49,7 @@ def test_stored_rows_tell_features_from_repeated_keys(spark):
 def test_whole_rows_are_compared_once(spark, sf0001, query):
     plan = getattr(feature_checks, query)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64" not in plan
+
+
+def test_radius_report_compares_whole_rows_once(spark, sf0001):
+    assert "xxhash64" not in insights.flagged_by_radius(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
