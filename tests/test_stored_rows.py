@@ -45,7 +45,7 @@ def test_stored_rows_tell_features_from_repeated_keys(spark):
     assert _sorted(rows.features) == [("b1", "copied", 1), ("b1", "once", 1), ("b2", "copied", 2)]
 
 
-@pytest.mark.parametrize("query", ["rule_counts", "export_flagged_geojson", "check_connec_batch", "row_verdicts", "quality_gate"])
+@pytest.mark.parametrize("query", ["rule_counts", "export_flagged_geojson", "check_connec_batch", "row_verdicts", "quality_gate", "staged_findings"])
 def test_whole_rows_are_compared_once(spark, sf0001, query):
     plan = getattr(feature_checks, query)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64" not in plan
