@@ -83,7 +83,7 @@ def end_nodes(
         best = _nearest_of_both(ends, best, delivered, r)
     at_start = best.select(*by, F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("node_id").alias("node_1"))
     at_end = best.select(*by, F.col("x").alias("ex"), F.col("y").alias("ey"), F.col("node_id").alias("node_2"))
-    return ends.join(at_start, [*by, "sx", "sy"], "left").join(at_end, [*by, "ex", "ey"], "left").select(key, "node_1", "node_2")
+    return ends.join(at_start.hint("merge"), [*by, "sx", "sy"], "left").join(at_end.hint("merge"), [*by, "ex", "ey"], "left").select(key, "node_1", "node_2")
 
 
 def _nearest_of_both(ends: DataFrame, best: DataFrame, delivered: DataFrame, r: float) -> DataFrame:
@@ -125,7 +125,7 @@ def load_arcs(staged: DataFrame, gate: DataFrame, nodes: DataFrame, topocontrol:
     """Loaded arcs of passing batches with ``node_1`` and ``node_2`` from the live nodes within 0.5."""
     rows = loaded_rows(ARC, staged, gate, topocontrol)
     ends = end_nodes(rows, nodes, "arc_id", delivered=delivered)
-    return rows.join(ends, "arc_id", "left")
+    return rows.join(ends.hint("merge"), "arc_id", "left")
 
 
 def load_nodes(staged: DataFrame, gate: DataFrame, topocontrol: bool = False) -> DataFrame:
