@@ -79,11 +79,12 @@ def end_nodes(
     by = []
     if delivered is not None:
         by = ["batch_id"]
-        ends = ends.join(arcs.select(key, "batch_id"), key)
+        ends = spatial.join_features(ends, arcs.select(key, "batch_id"), [key])
         best = _nearest_of_both(ends, best, delivered, r)
     at_start = best.select(*by, F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("node_id").alias("node_1"))
     at_end = best.select(*by, F.col("x").alias("ex"), F.col("y").alias("ey"), F.col("node_id").alias("node_2"))
-    return ends.join(at_start, [*by, "sx", "sy"], "left").join(at_end, [*by, "ex", "ey"], "left").select(key, "node_1", "node_2")
+    started = spatial.join_features(ends, at_start, [*by, "sx", "sy"], "left")
+    return spatial.join_features(started, at_end, [*by, "ex", "ey"], "left").select(key, "node_1", "node_2")
 
 
 def _nearest_of_both(ends: DataFrame, best: DataFrame, delivered: DataFrame, r: float) -> DataFrame:
@@ -92,7 +93,7 @@ def _nearest_of_both(ends: DataFrame, best: DataFrame, delivered: DataFrame, r:
     coords = coords.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
     own = live(delivered).groupBy("batch_id", F.col("the_geom.x").alias("ox"), F.col("the_geom.y").alias("oy")).agg(F.min("node_id").alias("node_id"))
     own_best = spatial.nearest_within(coords, own, r, ["x", "y"], "node_id", on=["batch_id"])
-    both = coords.join(best.select("x", "y", "node_id", "dist"), ["x", "y"]).unionByName(own_best)
+    both = spatial.join_features(coords, best.select("x", "y", "node_id", "dist"), ["x", "y"]).unionByName(own_best)
     nearest = both.groupBy("batch_id", "x", "y").agg(F.min(F.struct("dist", "node_id")).alias("_n"))
     return nearest.select("batch_id", "x", "y", F.col("_n.node_id").alias("node_id"))
 
@@ -125,7 +126,7 @@ def load_arcs(staged: DataFrame, gate: DataFrame, nodes: DataFrame, topocontrol:
     """Loaded arcs of passing batches with ``node_1`` and ``node_2`` from the live nodes within 0.5."""
     rows = loaded_rows(ARC, staged, gate, topocontrol)
     ends = end_nodes(rows, nodes, "arc_id", delivered=delivered)
-    return rows.join(ends, "arc_id", "left")
+    return spatial.join_features(rows, ends, ["arc_id"], "left")
 
 
 def load_nodes(staged: DataFrame, gate: DataFrame, topocontrol: bool = False) -> DataFrame:
@@ -142,7 +143,7 @@ def load_links(staged: DataFrame, gate: DataFrame, starts: DataFrame, exits: Dat
     rows = staged.join(passing_batches(gate, "LINK", topocontrol=False), "batch_id", "left_semi").dropDuplicates()
     s = starts.select("batch_id", "id", F.col("connec_id").alias("feature_id"))
     e = exits.select("batch_id", "id", "exit_type", "exit_id")
-    out = rows.join(s, ["batch_id", "id"], "left").join(e, ["batch_id", "id"], "left")
+    out = spatial.join_features(spatial.join_features(rows, s, ["batch_id", "id"], "left"), e, ["batch_id", "id"], "left")
     return out.select(
         F.concat_ws(":", "batch_id", "id").alias("link_id"), "batch_id", "state", "expl_id", "the_geom", "feature_id", "exit_type", "exit_id"
     )

@@ -6,8 +6,9 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from hydrant.operators import spatial
+from hydrant.operators import checks, load, spatial
 
 PTS = "id string, x double, y double"
 OPTS = "oid string, ox double, oy double"
@@ -84,6 +85,23 @@ def test_distance_joins_plan_without_nested_loops_or_python(spark):
         assert "Python" not in text and "ArrowEval" not in text
 
 
+def test_features_are_merged_and_not_gathered_by_the_driver(spark):
+    left = spark.createDataFrame([("a", 0.0, 0.0)], PTS)
+    right = spark.createDataFrame([("b", 0.0, 0.0)], OPTS)
+    lines = spark.createDataFrame([("b", "l", 1, [(0.0, 0.0), (1.0, 1.0)])], "batch_id string, arc_id string, state int, the_geom array<struct<x:double,y:double>>")
+    points = spark.createDataFrame([("n", 1, (0.0, 0.0))], "node_id string, state int, the_geom struct<x:double,y:double>")
+    own = points.withColumn("batch_id", F.lit("b"))
+    plans = [
+        spatial.pairs_within(left, right, 0.1),
+        spatial.keys_with_match(left, right, 0.1, ["id"], "left_anti"),
+        spatial.nearest_line_within(left, lines, 0.1, ["id"], "arc_id"),
+        checks.arc_endpoint_check(lines, points, feats=lines.withColumnRenamed("arc_id", "id"), delivered=own),
+        load.end_nodes(lines, points, "arc_id", delivered=own),
+    ]
+    for df in plans:
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_null_geometry_matches_nothing(spark):
     left = spark.createDataFrame([("a", None, None), ("b", 1.0, None)], PTS)
     right = spark.createDataFrame([("c", 1.0, 1.0)], OPTS)
