@@ -140,7 +140,9 @@ def load_connecs(staged: DataFrame, gate: DataFrame, topocontrol: bool = False)
 
 def load_links(staged: DataFrame, gate: DataFrame, starts: DataFrame, exits: DataFrame) -> DataFrame:
     """Links of passing batches with the connec they start at and the arc or connec they leave to."""
-    rows = staged.join(passing_batches(gate, "LINK", topocontrol=False), "batch_id", "left_semi").dropDuplicates()
+    passing = passing_batches(gate, "LINK", topocontrol=False)
+    rows = staged.join(passing, "batch_id", "left_semi").dropDuplicates()
+    starts, exits = (matches.join(passing, "batch_id", "left_semi") for matches in (starts, exits))
     s = starts.select("batch_id", "id", F.col("connec_id").alias("feature_id"))
     e = exits.select("batch_id", "id", "exit_type", "exit_id")
     out = spatial.join_features(spatial.join_features(rows, s, ["batch_id", "id"], "left"), e, ["batch_id", "id"], "left")

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from hydrant.operators import cad
+from hydrant.operators import cad, checks
 from hydrant.plans import delivery, drawings, loads
 from hydrant.sources import sinks
 from hydrant.sources.tables import read_table
@@ -48,6 +48,13 @@ def staged(spark):
     }
 
 
+def test_links_are_matched_once_for_checks_and_load(staged, network, lookups, monkeypatch):
+    calls, match = [], checks.link_exits
+    monkeypatch.setattr(checks, "link_exits", lambda *given: calls.append(1) or match(*given))
+    delivery.load_deliveries(staged, network, *lookups)
+    assert len(calls) == 1
+
+
 def test_customers_are_served_through_their_own_delivery(staged, network, lookups):
     loaded, report = delivery.load_deliveries(staged, network, *lookups)
     counts = {(r.feature_type, r.batch_id): (r.n_warning, r.passed, r.n_loaded) for r in report.collect()}
