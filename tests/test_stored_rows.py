@@ -43,6 +43,7 @@ def test_stored_rows_tell_features_from_repeated_keys(spark):
     rows = stored_rows(_staged(spark), ["batch_id", "id", "c"])
     assert _sorted(rows.repeated) == [("b1", "moved", 2), ("b1", None, 1)]
     assert _sorted(rows.features) == [("b1", "copied", 1), ("b1", "once", 1), ("b2", "copied", 2)]
+    assert "Join" not in rows.features._jdf.queryExecution().executedPlan().toString()  # every rule reads them
 
 
 @pytest.mark.parametrize("query", ["rule_counts", "export_flagged_geojson", "check_connec_batch", "row_verdicts", "quality_gate", "staged_findings"])
