@@ -46,7 +46,7 @@ def null_rule(v) -> Column:
 def to_integer(v, spark_type: str = "int") -> Column:
     """An integer of the given type (``smallint``, ``int``, ``bigint``) or null."""
     t = F.trim(null_rule(v))
-    return F.when(t.rlike(_INT), F.regexp_replace(t, r"^\+", "").try_cast(spark_type))
+    return F.when(t.rlike(_INT), t.try_cast(spark_type))
 
 
 def to_double(v) -> Column:
@@ -63,11 +63,12 @@ def to_timestamp(v) -> Column:
     """A timestamp without zone, cut to the whole second, from the two accepted date layouts."""
     t = F.trim(null_rule(v))
 
-    def part(i: int, default: str | None = None) -> Column:
-        p = F.regexp_extract(t, _DATE, i)
+    # Once the whole text is known to fit, every part has its place in it.
+    def part(start: int, length: int = 2, default: str | None = None) -> Column:
+        p = F.substring(t, start, length)
         return (p if default is None else F.when(p == "", F.lit(default)).otherwise(p)).cast("int")
 
-    made = F.try_make_timestamp_ntz(part(1), part(3), part(4), part(5, "0"), part(6, "0"), part(7, "0"))
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6), part(9), part(12, default="0"), part(15, default="0"), part(18, default="0"))
     return F.when(t.rlike(_DATE), made)
 
 

@@ -1,6 +1,6 @@
 """Staging features read from files: typed columns per feature type, and everything that does not fit them.
 
-A feature arrives as a map of field names to text with its shape and vertices.
+A feature arrives with its fields as text, its shape and its vertices.
 Fields are bound by name, values converted, and each problem becomes a row of
 its own, so one bad value never costs the feature or the file.
 """
@@ -50,39 +50,49 @@ def _shape(t: StagedType) -> Column:
     return F.when(F.col("shape") == "line", F.col("vertices")).cast(LINE_TYPE)
 
 
-def staged_rows(features: DataFrame, feature_type: str) -> DataFrame:
-    """The staged table of one feature type: ``batch_id``, ``id``, the catalog id, ``the_geom``, then all other fields.
+#: Fields of each layer that staging knows.
+LAYER_FIELDS = {feature_type: tuple(field_types(feature_type)) for feature_type in FIELDS}
+
+_PLACE = ("batch_id", "path", "layer", "fid")
 
-    ``features`` has ``batch_id, layer, fields, shape, vertices``; layers carry
-    the name of their feature type.  Values that do not fit are null.
-    """
-    t = BY_NAME[feature_type]
-    rows = features.where(F.upper("layer") == feature_type)
-    fields = [convert(F.col("fields")[name], kind).alias(name) for name, kind in field_types(feature_type).items()]
-    first = 2 if t.catalog_col else 1
-    if t.catalog_col is None:  # links keep their geometry last
-        return rows.select("batch_id", *fields, _shape(t).alias("the_geom"))
-    return rows.select("batch_id", *fields[:first], _shape(t).alias("the_geom"), *fields[first:])
 
+def typed_rows(features: DataFrame, feature_type: str) -> DataFrame:
+    """The features of one type with typed fields and ``the_geom``, after ``path, layer, fid``; ``unfit`` lists what does not fit, which is null there.
 
-def staging_problems(features: DataFrame) -> DataFrame:
+    ``features`` has ``batch_id, path, layer, fid, shape, vertices`` and the type's fields as text;
+    layers carry the name of their feature type.
+    """
+    t, types = BY_NAME[feature_type], field_types(feature_type)
+    checked = [name for name, kind in types.items() if kind != "string"]
+    raw = features.where(F.upper("layer") == feature_type)
+    # The texts stay beside their values, so that each is converted once for both.
+    rows = raw.select(*_PLACE, "shape", _shape(t).alias("the_geom"), *[convert(name, kind).alias(name) for name, kind in types.items()], *[F.col(name).alias(f"_{name}") for name in checked])
+    entry = lambda field, value, problem: F.struct(F.lit(field).alias("field"), value.alias("value"), F.lit(problem).alias("problem"))
+    unfit = [F.when(F.col(name).isNull() & null_rule(f"_{name}").isNotNull(), entry(name, F.col(f"_{name}"), "bad_value")) for name in checked]
+    unfit.append(F.when(F.col("the_geom").isNull() & F.col("shape").isNotNull(), entry("the_geom", F.col("shape"), "bad_shape")))
+    return rows.select(*_PLACE, *types, "the_geom", F.array_compact(F.array(*unfit)).alias("unfit"))
+
+
+def staged_rows(typed: DataFrame, feature_type: str) -> DataFrame:
+    """The staged table of one feature type from its ``typed_rows``: ``batch_id``, ``id``, the catalog id, ``the_geom``, then all other fields."""
+    names = list(field_types(feature_type))
+    if BY_NAME[feature_type].catalog_col is None:  # links keep their geometry last
+        return typed.select("batch_id", *names, "the_geom")
+    return typed.select("batch_id", *names[:2], "the_geom", *names[2:])
+
+
+def staging_problems(features: DataFrame, typed: dict[str, DataFrame]) -> DataFrame:
     """Everything that ``staged_rows`` leaves out: ``batch_id, path, layer, fid, field, value, problem``.
 
-    Unknown fields are reported once for each file and layer.
+    ``typed`` are the ``typed_rows`` of each feature type, and ``fields`` of ``features`` maps the other
+    fields to their texts.  Unknown fields are reported once for each file and layer.
     """
-    found = []
-    where = ("batch_id", "path", "layer", "fid")
-    text = lambda value: value.cast("string")
-    for feature_type, t in BY_NAME.items():
-        rows = features.where(F.upper("layer") == feature_type)
-        types = field_types(feature_type)
-        given = rows.select(*where, F.explode("fields").alias("field", "value"))
-        unfit = reduce(lambda rest, kind: rest | (F.col("field").isin([n for n, k in types.items() if k == kind]) & convert("value", kind).isNull()), set(types.values()) - {"string"}, F.lit(False))
-        found.append(given.where(null_rule("value").isNotNull() & unfit).select(*where, "field", "value", F.lit("bad_value").alias("problem")))
-        unknown = given.where(~F.col("field").isin(*types)).groupBy("batch_id", "path", "layer", "field").agg(F.min("fid").alias("fid"))
-        found.append(unknown.select(*where, "field", text(F.lit(None)).alias("value"), F.lit("unknown_field").alias("problem")))
-        shapes = rows.where(F.col("shape").isNotNull() & _shape(t).isNull())
-        found.append(shapes.select(*where, F.lit("the_geom").alias("field"), F.col("shape").alias("value"), F.lit("bad_shape").alias("problem")))
-    layers = features.where(~F.upper("layer").isin(*BY_NAME)).groupBy("batch_id", "path", "layer").agg(F.min("fid").alias("fid"))
-    found.append(layers.select(*where, text(F.lit(None)).alias("field"), text(F.lit(None)).alias("value"), F.lit("unknown_layer").alias("problem")))
+    none = F.lit(None).cast("string")
+    found = [rows.where(F.size("unfit") > 0).select(*_PLACE, F.inline("unfit")) for rows in typed.values()]
+    known = F.upper("layer").isin(*BY_NAME)
+    others = features.where(known & (F.size("fields") > 0)).select(*_PLACE, F.explode(F.map_keys("fields")).alias("field"))
+    unknown = others.groupBy("batch_id", "path", "layer", "field").agg(F.min("fid").alias("fid"))
+    found.append(unknown.select(*_PLACE, "field", none.alias("value"), F.lit("unknown_field").alias("problem")))
+    layers = features.where(~known).groupBy("batch_id", "path", "layer").agg(F.min("fid").alias("fid"))
+    found.append(layers.select(*_PLACE, none.alias("field"), none.alias("value"), F.lit("unknown_layer").alias("problem")))
     return reduce(DataFrame.unionByName, found)

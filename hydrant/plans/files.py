@@ -30,16 +30,18 @@ def stage_gpkg(spark: SparkSession, root: str, deliveries: DataFrame, out_dir: s
     They are written to ``out_dir`` under the names of the staged tables, and
     everything that did not fit to ``staging_problems``, both per delivery.
     """
-    found = stored(gpkg.read_features(spark, root, deliveries), "gpkg-features")
+    found = stored(gpkg.read_features(spark, root, deliveries, columns=staging.LAYER_FIELDS), "gpkg-features")
     features = found.where("batch_id is not null and layer is not null")
     scope = deliveries.select("batch_id").distinct()
-    out = {}
+    out, typed = {}, {}
     for t in STAGED_TYPES:
         path = f"{out_dir}/{t.table}"
-        sinks.replace_batches(staging.staged_rows(features, t.feature_type), path, scope)
+        typed[t.feature_type] = stored(staging.typed_rows(features, t.feature_type), "typed-features")
+        sinks.replace_with_stored(staging.staged_rows(typed[t.feature_type], t.feature_type), path, scope)
         out[t.feature_type] = sinks.read_batches(spark, path)
-    unread = _unread(found).select("batch_id", "path", "layer", "fid", "problem")
-    problems = staging.staging_problems(features).unionByName(unread, allowMissingColumns=True)
+    # A file that breaks off can do so in several of its parts.
+    unread = _unread(found).select("batch_id", "path", "layer", "fid", "problem").distinct()
+    problems = staging.staging_problems(features, typed).unionByName(unread, allowMissingColumns=True)
     # Files without a delivery have their problems in a part of their own.
     problems = problems.withColumn("batch_id", F.coalesce("batch_id", F.lit("")))
     sinks.replace_batches(problems, f"{out_dir}/staging_problems", scope.union(spark.createDataFrame([("",)], "batch_id string")))

@@ -5,6 +5,9 @@ file's bytes to a task, which opens them as an in-memory database
 (``sqlite3`` deserialisation, no temporary file) and emits rows.  Files that
 cannot be opened become problem rows instead of failing the job.
 
+``read_features`` opens files of a mounted file system in place, so that a large
+one is read by many tasks, each with a range of its features.
+
 Feature layers are the ``gpkg_contents`` rows with ``data_type = 'features'``
 in registration order; the first is the layer taken by default.
 
@@ -16,8 +19,10 @@ from __future__ import annotations
 
 import sqlite3
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import chain, islice
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
@@ -25,20 +30,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrant.sources.paths import relative_column, relative_path
+from hydrant.sources.paths import _strip_scheme, relative_column, relative_path
 
 LAYER_SCHEMA = "path string, layer string, n_features bigint, is_default boolean, problem string"
 FEATURE_SCHEMA = "batch_id string, path string, layer string, fid bigint, fields map<string,string>, shape string, vertices array<struct<x:double,y:double>>, problem string"
 FIELD_SCHEMA = "path string, layer string, fid bigint, field string, value string, problem string"
 
 
+_TEXT = partial(str, encoding="utf-8", errors="replace")
+
+
 def _open(content: bytes) -> sqlite3.Connection:
     con = sqlite3.connect(":memory:")
-    con.text_factory = lambda text: text.decode("utf-8", "replace")
+    con.text_factory = _TEXT
     con.deserialize(bytes(content))
     return con
 
 
+def _open_in_place(uri: str) -> sqlite3.Connection:
+    con = sqlite3.connect(f"file:{quote(_strip_scheme(uri))}?mode=ro&immutable=1", uri=True)
+    con.text_factory = _TEXT
+    return con
+
+
 def feature_layers(con: sqlite3.Connection) -> list[str]:
     rows = con.execute("SELECT table_name FROM gpkg_contents WHERE data_type = 'features' ORDER BY rowid").fetchall()
     return [r[0] for r in rows]
@@ -158,106 +172,188 @@ def _moment(value: str) -> str:
 #: Features that are handed over at once.
 _BATCH = 5000
 
+#: Bytes of a file for which its layers are cut into one more range.
+_PART_BYTES = 1 << 24
+
+_VERTEX = pa.struct([("x", pa.float64()), ("y", pa.float64())])
+_FEATURE_TYPES = {
+    "batch_id": pa.string(),
+    "path": pa.string(),
+    "layer": pa.string(),
+    "fid": pa.int64(),
+    "fields": pa.map_(pa.string(), pa.string()),
+    "shape": pa.string(),
+    "vertices": pa.list_(_VERTEX),
+    "problem": pa.string(),
+}
+
 
-def _texts(values: tuple, declared: str) -> list[str | None]:
+def _texts(values: tuple, declared: str) -> pa.Array:
     """One field of many features as text, with null for geometry."""
     if declared in ("DATETIME", "DATE"):
         values = [_moment(v) if isinstance(v, str) else v for v in values]
     kinds = set(map(type, values)) - {type(None)}
-    if kinds <= {str}:
-        return list(values)
+    if kinds == {int}:
+        return pa.array(values, pa.int64()).cast(pa.string())
     if bytes in kinds:
-        return [(None if v[:2] == b"GP" else v.hex()) if isinstance(v, bytes) else _text(v) for v in values]
-    return [None if v is None else _text(v) for v in values]
+        values = [(None if v[:2] == b"GP" else v.hex()) if isinstance(v, bytes) else _text(v) for v in values]
+    elif not kinds <= {str}:
+        values = [None if v is None else _text(v) for v in values]
+    return pa.array(values, pa.string())
 
 
-def _filled(names: list[str], texts: list[list[str | None]], n: int) -> pa.MapArray:
+def _filled(names: list[str], texts: list[pa.Array], n: int) -> pa.MapArray:
     """A map for each of ``n`` features from the names of its fields to their texts, without nulls."""
-    values = pa.array(chain.from_iterable(zip(*texts)), pa.string(), size=n * len(texts))
+    values = pa.array(chain.from_iterable(zip(*(t.to_pylist() for t in texts))), pa.string(), size=n * len(texts))
     there = values.is_valid().to_numpy(zero_copy_only=False)
     ends = there.reshape(n, len(texts)).sum(axis=1).cumsum()
     keys = pa.array(names, pa.string()).take(pa.array(np.tile(np.arange(len(names)), n)[there]))
     return pa.MapArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), keys, values.drop_null())
 
 
-def _layer_features(con: sqlite3.Connection, layer: str) -> Iterator[list]:
-    """Columns ``fid, fields, shape, vertices, problem`` of some features at a time; damaged geometry is a problem, and the rest is kept."""
+def _vertex_lists(found: list[list[tuple[float, float]] | None]) -> pa.ListArray:
+    xy = np.array(list(chain.from_iterable(v for v in found if v)), float).reshape(-1, 2)
+    ends = np.cumsum([0, *(len(v) if v else 0 for v in found)])
+    vertices = pa.StructArray.from_arrays([pa.array(xy[:, 0]), pa.array(xy[:, 1])], fields=list(_VERTEX))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), vertices, mask=pa.array([v is None for v in found], pa.bool_()))
+
+
+def _layer_features(con: sqlite3.Connection, layer: str, first: int | None, last: int | None, columns: Sequence[str]) -> Iterator[tuple[int, dict]]:
+    """Number and columns of some features at a time, those from row ``first`` to ``last`` if given; damaged geometry is a problem, and the rest is kept."""
     declared = {name: kind.upper() for _, name, kind, *_ in con.execute(f"PRAGMA table_info({_quote(layer)})")}
-    cursor = con.execute(f"SELECT * FROM {_quote(layer)}")
+    part, ends = ("", ()) if first is None else (" WHERE _rowid_ BETWEEN ? AND ?", (first, last))
+    cursor = con.execute(f"SELECT * FROM {_quote(layer)}{part}", ends)
     names, read, error = [d[0] for d in cursor.description], 0, None
     while error is None:
         rows = []
         try:
-            for row in islice(cursor, _BATCH):
-                rows.append(row)
+            rows.extend(islice(cursor, _BATCH))
         except sqlite3.Error as damaged:
             error = damaged  # raised after the features before it are handed over
         if not rows:
             break
-        n, columns = len(rows), list(zip(*rows))
-        fids, fields, texts = list(range(read + 1, read + n + 1)), [], []
+        n, values_of = len(rows), list(zip(*rows))
+        out, fields, texts = {"fid": list(range(read + 1, read + n + 1))}, [], []
         shapes, vertices, problems = [None] * n, [None] * n, [None] * n
         read += n
-        for name, values in zip(names, columns):
+        for name, values in zip(names, values_of):
             if name == "fid":
-                fids = values
+                out["fid"] = values
                 continue
-            fields.append(name)
-            texts.append(_texts(values, declared[name]))
+            text = _texts(values, declared[name])
+            if name in columns:
+                out[name] = text
+            else:
+                fields.append(name)
+                texts.append(text)
             for k, value in enumerate(values) if bytes in set(map(type, values)) else ():
                 if isinstance(value, bytes) and value[:2] == b"GP":
                     try:
-                        shapes[k], found = geometry_shape(value)
-                        vertices[k] = found and [{"x": x, "y": y} for x, y in found]
+                        shapes[k], vertices[k] = geometry_shape(value)
                     except (struct.error, IndexError) as damaged:
                         shapes[k], problems[k] = "damaged", f"damaged geometry: {damaged}"
-        yield [fids, _filled(fields, texts, n), shapes, vertices, problems]
+        yield n, out | {"fields": _filled(fields, texts, n), "shape": shapes, "vertices": _vertex_lists(vertices), "problem": problems}
     if error is not None:
         raise error
 
 
-def _features(root: str):
-    names = ["batch_id", "path", "layer", "fid", "fields", "shape", "vertices", "problem"]
-    vertex = pa.struct([("x", pa.float64()), ("y", pa.float64())])
-    types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.string(), pa.list_(vertex), pa.string()]
+def _ranges(con: sqlite3.Connection, layer: str, most: int) -> list[tuple[int | None, int | None]]:
+    """A layer cut into at most so many ranges of row numbers; one without ends if its features have no numbers of their own."""
+    name = _quote(layer)
+    if most > 1 and any(column == "fid" and key for _, column, _, _, _, key in con.execute(f"PRAGMA table_info({name})")):
+        try:
+            first, last = con.execute(f"SELECT (SELECT min(_rowid_) FROM {name}), (SELECT max(_rowid_) FROM {name})").fetchone()
+        except sqlite3.OperationalError:  # a table without row numbers
+            return [(None, None)]
+        if first is not None:
+            step = max(_BATCH, -(-(last - first + 1) // most))
+            return [(k, min(k + step - 1, last)) for k in range(first, last + 1, step)]
+    return [(None, None)]
+
 
-    def batch(*columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(columns, types)], names=names)
+_PART_SCHEMA = "path string, batch_id string, layer string, first bigint, last bigint, problem string"
+
+
+def _parts(part_bytes: int):
+    """The ranges of all layers of each file, or a problem if it cannot be opened."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
-            for uri, batch_id, content in zip(files.column("path"), files.column("batch_id").to_pylist(), files.column("content")):
-                path = relative_path(uri.as_py(), root)
+            rows = []
+            for uri, batch_id, length in zip(*(files.column(c).to_pylist() for c in ("path", "batch_id", "length"))):
+                own = {"path": uri, "batch_id": batch_id}
                 try:
-                    con = _open(content.as_buffer())
-                    for layer in feature_layers(con):
-                        for features in _layer_features(con, layer):
-                            n = len(features[0])
-                            yield batch([batch_id] * n, [path] * n, [layer] * n, *features)
+                    con = _open_in_place(uri)
+                    rows += [own | {"layer": layer, "first": a, "last": b} for layer in feature_layers(con) for a, b in _ranges(con, layer, -(-length // part_bytes))]
                     con.close()
                 except sqlite3.Error as exc:
-                    yield batch([batch_id], [path], *[[None]] * 5, [f"unreadable: {exc}"])
+                    rows.append(own | {"problem": f"unreadable: {exc}"})
+            kinds = {name: pa.int64() if kind == "bigint" else pa.string() for name, kind in (c.split() for c in _PART_SCHEMA.split(", "))}
+            yield pa.RecordBatch.from_arrays([pa.array([r.get(name) for r in rows], kind) for name, kind in kinds.items()], names=list(kinds))
 
     return run
 
 
-#: Larger files do not fit one row; they are reported instead of read.
+def _features(root: str, columns: Mapping[str, Sequence[str]], names: Sequence[str]):
+    """Features of whole files given by their ``content``, or of the parts that ``_parts`` names."""
+    types = _FEATURE_TYPES | dict.fromkeys(names, pa.string())
+
+    def batch(n: int, **values) -> pa.RecordBatch:
+        given = [values.get(name) for name in types]
+        arrays = [pa.nulls(n, kind) if v is None else v if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in zip(given, types.values())]
+        return pa.RecordBatch.from_arrays(arrays, names=list(types))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in batches:
+            whole = "content" in files.schema.names
+            for k, (uri, batch_id) in enumerate(zip(files.column("path").to_pylist(), files.column("batch_id").to_pylist())):
+                path = relative_path(uri, root)
+                problem = None if whole else files.column("problem")[k].as_py()
+                try:
+                    if problem is None:
+                        con = _open(files.column("content")[k].as_buffer()) if whole else _open_in_place(uri)
+                        parts = [(layer, None, None) for layer in feature_layers(con)] if whole else [tuple(files.column(c)[k].as_py() for c in ("layer", "first", "last"))]
+                        for layer, first, last in parts:
+                            for n, found in _layer_features(con, layer, first, last, columns.get(layer.upper(), ())):
+                                yield batch(n, batch_id=[batch_id] * n, path=[path] * n, layer=[layer] * n, **found)
+                        con.close()
+                except sqlite3.Error as exc:
+                    problem = f"unreadable: {exc}"
+                if problem is not None:
+                    yield batch(1, batch_id=[batch_id], path=[path], problem=[problem])
+
+    return run
+
+
+#: In stores that only Spark reads, larger files do not fit one row; they are reported instead of read.
 MAX_BYTES = (1 << 31) - 1
 
 
-def read_features(spark: SparkSession, root: str, deliveries: DataFrame, pattern: str = "*.gpkg") -> DataFrame:
+def read_features(
+    spark: SparkSession, root: str, deliveries: DataFrame, pattern: str = "*.gpkg", columns: Mapping[str, Sequence[str]] = {}, part_bytes: int = _PART_BYTES
+) -> DataFrame:
     """Every feature of every layer below ``root``, and a row with a ``problem`` for each file or geometry that cannot be read.
 
     ``deliveries`` names the ``batch_id`` of each file by its ``path``; it is null for files that no delivery names.
     ``fields`` maps field names to values as text, without nulls.  ``shape`` is
     ``point`` or ``line`` where there are ``vertices``, and names any other shape.
+    ``columns`` names fields of layers (in upper case) that get a column of their own, which is quicker to read than the map.
+
+    On a mounted file system each task reads some ranges of the features, one for every ``part_bytes`` of
+    a file.  Files in other stores are read whole, each by one task.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(root)
+    names = list(dict.fromkeys(chain.from_iterable(columns.values())))
+    schema = ", ".join([FEATURE_SCHEMA, *(f"`{name}` string" for name in names)])
+    # Without the content column only names and sizes are read.
+    mounted = all(uri.startswith("file:") for uri, in files.select("path").take(1))
     # Joined to the files, not to their features: these are wide and many.
     known = F.broadcast(deliveries.select(F.col("path").alias("file"), "batch_id").distinct())
     files = files.join(known, relative_column(F.col("path"), root) == F.col("file"), "left")
-    found = files.where(F.col("length") <= MAX_BYTES).select("path", "batch_id", "content").mapInArrow(_features(root), FEATURE_SCHEMA)
-    # Without the content column only names and sizes are read.
+    if mounted:
+        parts = files.select("path", "batch_id", "length").mapInArrow(_parts(part_bytes), _PART_SCHEMA)
+        return parts.repartition(4 * spark.sparkContext.defaultParallelism).mapInArrow(_features(root, columns, names), schema)
+    found = files.where(F.col("length") <= MAX_BYTES).select("path", "batch_id", "content").mapInArrow(_features(root, columns, names), schema)
     large = files.where(F.col("length") > MAX_BYTES).select("batch_id", relative_column(F.col("path"), root).alias("path"), F.lit("unreadable: above 2 GB").alias("problem"))
     return found.unionByName(large, allowMissingColumns=True)
 

@@ -190,6 +190,22 @@ def test_large_drawings_are_read_in_parts(spark):
         spark.conf.set(name, value)
 
 
+def test_large_gpkg_files_are_read_in_parts(spark):
+    root = tempfile.mkdtemp(prefix="hydrant-parts-")
+    # made-up features; their numbers have a gap
+    _gpkg(os.path.join(root, "a.gpkg"), [("node", ["id", "colour"], [(k + 9000 * (k > 7000), f"N{k}", "red") for k in range(12000)]), ("link", ["id"], [(3, "L")])])
+    deliveries = spark.createDataFrame([("a.gpkg", "b1")], "path string, batch_id string")
+    columns = ["batch_id", "path", "layer", "fid", "id", F.to_json("fields"), "problem"]
+    read = lambda folder, **how: gpkg.read_features(spark, folder, deliveries, columns={"NODE": ["id"], "LINK": ["id"]}, **how).select(columns)
+    parts = read(root, part_bytes=1000)
+    held = parts.groupBy(F.spark_partition_id()).count().where("count > 5001").count()
+    # a store that only Spark reads
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.parts.link./in", f"file://{root}")
+    rows = sorted(map(repr, parts.collect()))
+    assert rows == sorted(map(repr, read(root).collect())) == sorted(map(repr, read("viewfs://parts/in").collect()))
+    assert len(rows) == 12001 and held == 0
+
+
 def _wkb(code, *values):
     return b"GP\0\1" + struct.pack("<iBI", 25831, 1, code) + b"".join(struct.pack("<I" if isinstance(v, int) else "<d", v) for v in values)
 
