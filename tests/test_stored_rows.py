@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from hydrant.operators import features
 from hydrant.operators.features import distinct_by_key, distinct_parts, distinct_rows, stored_rows
 from hydrant.plans import feature_checks, insights
 
@@ -46,6 +47,13 @@ def test_stored_rows_tell_features_from_repeated_keys(spark):
     assert "Join" not in rows.features._jdf.queryExecution().executedPlan().toString()  # every rule reads them
 
 
+def test_only_rows_that_share_their_id_are_compared(spark, monkeypatch):
+    compared, compare = [], features.distinct_parts
+    monkeypatch.setattr(features, "distinct_parts", lambda rows, columns: compared.append(rows.count()) or compare(rows, columns))
+    rows = stored_rows(_staged(spark), ["batch_id", "id", "c"])
+    assert compared == [6] and _sorted(rows.distinct) == _sorted(distinct_rows(_staged(spark)).select("batch_id", "id", "c"))
+
+
 @pytest.mark.parametrize("query", ["rule_counts", "export_flagged_geojson", "check_connec_batch", "row_verdicts", "quality_gate", "staged_findings"])
 def test_whole_rows_are_compared_once(spark, sf0001, query):
     plan = getattr(feature_checks, query)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
